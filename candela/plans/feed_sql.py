@@ -151,3 +151,9 @@ SELECT file_name, line_no, Date,
     CAST(year(Date) AS INTEGER) AS Year, CAST(month(Date) AS INTEGER) AS Month,
     CAST(day(Date) AS INTEGER) AS Day, CAST(isodow(Date) - 1 AS INTEGER) AS DayOfWeek
 FROM ({CSV_READ_SQL}) WHERE Date IS NOT NULL"""
+
+TICKER_SNAPSHOT_SQL = f"""WITH {CURRENT_BARS_CTE}
+SELECT Ticker, max(Date) AS last_date, arg_max(Close, Date) AS latest_close,
+    CAST(count(*) AS BIGINT) AS bar_count, avg(Close) AS average_close,
+    CAST(coalesce(sum(Volume), 0) AS BIGINT) AS total_volume
+FROM current_bars GROUP BY Ticker"""
