@@ -27,8 +27,10 @@ def valid_date(date: str = "Date") -> Column:
 
 
 def valid_ticker(ticker: str = "Ticker") -> Column:
-    # rlike of NULL is NULL; coalesce makes the rule a strict boolean.
-    return F.coalesce(F.col(ticker).rlike(TICKER_PATTERN), F.lit(False))
+    # The explicit NULL test is pushed into the Parquet scan; coalesce keeps the
+    # rule a strict boolean for the reject reasons.
+    t = F.col(ticker)
+    return t.isNotNull() & F.coalesce(t.rlike(TICKER_PATTERN), F.lit(False))
 
 
 def valid_price(column: str) -> Column:
