@@ -154,3 +154,44 @@ def financial_metrics(bars: DataFrame, keep: list[str] | None = None) -> DataFra
     out = out.withColumn("MA_20", F.avg("Close").over(last_rows(20)))
     out = with_sharpe(with_rsi(with_changes(out)))
     return out.select(*BAR_COLUMNS, *CLEAN_COLUMNS, *METRIC_COLUMNS, *extra)
+
+
+# Rows of context a metrics row needs before it: the widest frame (20 rows of
+# returns) plus the previous close of its first return.
+CONTEXT_ROWS = 20
+
+
+def metrics_since(bars: DataFrame, since, keep: list[str] | None = None) -> DataFrame:
+    """Metrics rows of each ticker from a start date on, from a bounded history.
+
+    ``since`` is either a frame with one row per ticker (``Ticker``,
+    ``_since``), restricting the result to those tickers, or one date for all
+    tickers. The result equals
+    :func:`financial_metrics` over all of the ticker's bars, restricted to
+    ``Date >= _since``, but the windows only see the rows from ``_since`` on
+    plus the last ``CONTEXT_ROWS`` rows before it (a per-ticker top-k that Spark
+    limits map-side). The volume fill carries the last non-NULL volume from
+    before the context through a one-row-per-ticker aggregate.
+    """
+    if isinstance(since, DataFrame):
+        joined = bars.join(since.select("Ticker", "_since"), "Ticker")
+    else:
+        joined = bars.withColumn("_since", F.lit(since).cast("date"))
+    after = joined.where(F.col("Date") >= F.col("_since"))
+    before = joined.where(F.col("Date") < F.col("_since"))
+    recent_first = Window.partitionBy("Ticker").orderBy(F.col("Date").desc())
+    context = (
+        before.withColumn("_k", F.row_number().over(recent_first))
+        .where(F.col("_k") <= CONTEXT_ROWS)
+        .drop("_k")
+    )
+    carry = (
+        before.where(F.col("Volume").isNotNull())
+        .groupBy("Ticker")
+        .agg(F.max_by("Volume", "Date").alias("_carry"))
+    )
+    out = financial_metrics(after.unionByName(context), keep=["_since", *(keep or [])])
+    out = out.where(F.col("Date") >= F.col("_since")).join(carry, "Ticker", "left")
+    return out.withColumn("Volume", F.coalesce("Volume", "_carry")).select(
+        *BAR_COLUMNS, *CLEAN_COLUMNS, *METRIC_COLUMNS, *[c for c in (keep or []) if c not in BAR_COLUMNS]
+    )

@@ -21,16 +21,24 @@ from candela.schema import BAR_COLUMNS
 from candela.sources.landed import landed_table
 
 
-def metrics_with_raw_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Metrics over all bars, carrying the volume as delivered (unfilled)."""
-    b = bars(spark, root).withColumn("Raw_Volume", F.col("Volume"))
-    return ind.financial_metrics(b, keep=["Raw_Volume"])
+def metrics_for_range(spark: SparkSession, root: str, lo: str, hi: str, keep=None) -> DataFrame:
+    """Exact metrics rows for ``lo <= Date <= hi``, computed from a bounded history.
+
+    Frames only look back, so bars after ``hi`` are dropped before the
+    windows (the Date bound reaches the scan), and bars before ``lo`` enter
+    only as 20 rows of context per ticker and a carried volume.
+    """
+    b = bars(spark, root).where(F.col("Date") <= F.lit(hi).cast("date"))
+    if keep:
+        b = b.withColumns(keep)
+    return ind.metrics_since(b, lo, keep=list(keep or []))
 
 
 def ticker_report(
     spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO
 ) -> DataFrame:
-    return report.ticker_report(metrics_with_raw_volume(spark, root), lo, hi)
+    metrics = metrics_for_range(spark, root, lo, hi, keep={"Raw_Volume": F.col("Volume")})
+    return report.ticker_report(metrics, lo, hi)
 
 
 def slice_bars(
@@ -40,13 +48,13 @@ def slice_bars(
     lo: str = REPORT_FROM,
     hi: str = REPORT_TO,
 ) -> DataFrame:
-    return report.slice_bars(ind.financial_metrics(bars(spark, root)), ticker, lo, hi)
+    return report.slice_bars(metrics_for_range(spark, root, lo, hi), ticker, lo, hi)
 
 
 def indicator_series(
     spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO
 ) -> DataFrame:
-    return report.indicator_series(ind.financial_metrics(bars(spark, root)), lo, hi)
+    return report.indicator_series(metrics_for_range(spark, root, lo, hi), lo, hi)
 
 
 def volume_series(
