@@ -6,38 +6,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def close_correlation(bars: DataFrame, scope: DataFrame) -> DataFrame:
-    """Pearson correlation of Close levels for every ordered pair of scope tickers.
+def close_correlation(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Pearson correlation of Close levels for every ordered pair of a list's tickers.
 
-    ``scope`` holds the distinct ``(list_name, Ticker)`` entries of one list
-    that have bars. Pair statistics come from
-    a self-join of the scoped bars on Date restricted to one triangle
-    (``A <= B``), aggregated per pair with Spark's streaming covariance and
-    deviation aggregates (numerically stable, partial before the shuffle), and
-    mirrored. The output is, by definition, the full pair matrix of the scope:
-    the triangle is left-joined onto the scope's pair grid so that pairs with no
-    common date get N = 0. Correlation is NULL when N < 2 or either side is
+    ``members`` holds distinct ``(list_name, Ticker)`` entries of one list; the
+    scope is those with bars. Pair statistics come from a self-join of the
+    scoped bars on (list, Date) restricted to one triangle (``A <= B``),
+    aggregated per pair with Spark's covariance and deviation aggregates
+    (numerically stable, partial before the shuffle). Each triangle row is
+    mirrored in place by ``explode``. The output is by definition the full
+    pair matrix of the scope, so the scope's pair grid (its diagonal rows
+    paired on the list name) is left-joined with the statistics, and pairs with
+    no common date get N = 0. Correlation is NULL when N < 2 or either side is
     constant over the common dates.
     """
-    scoped = bars.join(scope.select("Ticker"), "Ticker", "left_semi").select(
-        "Ticker", "Date", "Close"
-    )
-    a = scoped.select(F.col("Ticker").alias("Ticker_A"), "Date", F.col("Close").alias("x"))
-    b = scoped.select(F.col("Ticker").alias("Ticker_B"), "Date", F.col("Close").alias("y"))
+    scoped = bars.select("Ticker", "Date", "Close").join(members.select("list_name", "Ticker"), "Ticker")
+    a = scoped.select("list_name", F.col("Ticker").alias("Ticker_A"), "Date", F.col("Close").alias("x"))
+    b = scoped.select("list_name", F.col("Ticker").alias("Ticker_B"), "Date", F.col("Close").alias("y"))
     pairs = (
-        a.join(b, "Date")
+        a.join(b, ["list_name", "Date"])
         .where(F.col("Ticker_A") <= F.col("Ticker_B"))
-        .groupBy("Ticker_A", "Ticker_B")
+        .groupBy("list_name", "Ticker_A", "Ticker_B")
         .agg(
             F.count(F.lit(1)).alias("N"),
             F.covar_samp("x", "y").alias("_cov"),
             F.stddev_samp("x").alias("_sx"),
             F.stddev_samp("y").alias("_sy"),
         )
-        .select(
-            "Ticker_A",
-            "Ticker_B",
-            "N",
+        .withColumn(
+            "Correlation",
             F.when(
                 (F.col("N") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
                 # Clamp the rounding of a perfect linear relation into [-1, 1].
@@ -45,23 +42,30 @@ def close_correlation(bars: DataFrame, scope: DataFrame) -> DataFrame:
                     F.lit(-1.0),
                     F.least(F.lit(1.0), F.col("_cov") / (F.col("_sx") * F.col("_sy"))),
                 ),
-            ).alias("Correlation"),
+            ),
         )
     )
-    mirrored = pairs.unionByName(
-        pairs.where(F.col("Ticker_A") != F.col("Ticker_B")).select(
-            F.col("Ticker_B").alias("Ticker_A"),
-            F.col("Ticker_A").alias("Ticker_B"),
-            "N",
-            "Correlation",
-        )
-    )
-    # The pair grid is the output's own row set (|scope|^2 rows): members of
-    # the list paired on the list name.
-    grid = scope.select("list_name", F.col("Ticker").alias("Ticker_A")).join(
-        scope.select("list_name", F.col("Ticker").alias("Ticker_B")), "list_name"
+    forward = F.struct(F.col("Ticker_A").alias("A"), F.col("Ticker_B").alias("B"))
+    backward = F.struct(F.col("Ticker_B").alias("A"), F.col("Ticker_A").alias("B"))
+    both = pairs.select(
+        "list_name",
+        "N",
+        "Correlation",
+        F.explode(
+            F.when(F.col("Ticker_A") == F.col("Ticker_B"), F.array(forward)).otherwise(
+                F.array(forward, backward)
+            )
+        ).alias("_p"),
+    ).select(
+        "list_name",
+        F.col("_p.A").alias("Ticker_A"),
+        F.col("_p.B").alias("Ticker_B"),
+        "N",
+        "Correlation",
     )
-    return grid.join(mirrored, ["Ticker_A", "Ticker_B"], "left").select(
+    scope = pairs.where(F.col("Ticker_A") == F.col("Ticker_B")).select("list_name", "Ticker_A")
+    grid = scope.join(scope.select("list_name", F.col("Ticker_A").alias("Ticker_B")), "list_name")
+    return grid.join(both, ["list_name", "Ticker_A", "Ticker_B"], "left").select(
         "Ticker_A",
         "Ticker_B",
         F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("N"),

@@ -101,14 +101,9 @@ def trend_line(spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str =
 
 def close_correlation(spark: SparkSession, root: str, list_name: str = CORE_LIST) -> DataFrame:
     """Pairwise close correlation over the tickers of one list that have bars."""
-    b = bars(spark, root)
-    members = landed_table(spark, root, "ticker_lists").where(F.col("list_name") == list_name)
-    scope = (
-        members.select("list_name", "Ticker")
-        .distinct()
-        .join(b.select("Ticker").distinct(), "Ticker", "left_semi")
-    )
-    return stats.close_correlation(b, scope)
+    lists = landed_table(spark, root, "ticker_lists")
+    members = lists.where(F.col("list_name") == list_name).select("list_name", "Ticker").distinct()
+    return stats.close_correlation(bars(spark, root), members)
 
 
 def universe_coverage(spark: SparkSession, root: str) -> DataFrame:

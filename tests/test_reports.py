@@ -111,8 +111,13 @@ def test_correlation_matrix(spark):
             if c is not None:
                 rows.append((d(2024, 1, 1 + i), 1.0, 1.0, 1.0, float(c), 1, t))
     bars = bars_df(spark, rows)
-    scope = spark.createDataFrame([("L", t) for t in CLOSES], "list_name string, Ticker string")
-    out = {(r.Ticker_A, r.Ticker_B): (r.N, r.Correlation) for r in stats.close_correlation(bars, scope).collect()}
+    members = spark.createDataFrame(
+        [("L", t) for t in [*CLOSES, "NOBARS"]], "list_name string, Ticker string"
+    )
+    out = {
+        (r.Ticker_A, r.Ticker_B): (r.N, r.Correlation)
+        for r in stats.close_correlation(bars, members).collect()
+    }
     assert len(out) == 25
     assert out[("A", "A")][1] == pytest.approx(1.0)
     assert out[("A", "C")][1] == pytest.approx(-1.0)
