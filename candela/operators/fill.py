@@ -137,14 +137,19 @@ def ffill_by_ticker(
 ) -> DataFrame:
     """Fill within each ticker text, ordered by date (NULL first), then ``order``.
 
-    Segments: the calendar month of the date, then the date, so a ticker
-    delivered many times over never lands in one task whole.
+    Segments: the calendar month of the date, the date, then the first
+    column of ``order`` (for landed files, the file), so a ticker delivered many
+    times over never lands in one task whole.
     """
     return forward_fill(
         df,
         columns,
         order=order,
-        levels=[("_month", F.trunc(F.col(date), "month")), ("_day", F.col(date))],
+        levels=[
+            ("_month", F.trunc(F.col(date), "month")),
+            ("_day", F.col(date)),
+            ("_first", F.col(order[0])),
+        ],
         partition=[ticker],
     )
 
@@ -155,17 +160,23 @@ def ffill_in_file_order(
     file: str = "file_name",
     line: str = "line_no",
     block_prefix: int = 19,
+    chunk_lines: int = 100_000,
 ) -> DataFrame:
     """Fill across the whole table in (file, line) order, across tickers and files.
 
     Segments: a fixed-length prefix of the file name (for landed files,
-    ``landing/<fetch date>/``), then the file. A fixed-length prefix sorts
-    consistently with the full name, so the levels respect the order for any
-    names; the prefix length only sets how many files share a block.
+    ``landing/<fetch date>/``), the file, then runs of ``chunk_lines`` lines,
+    so even one very large file is filled by many tasks. A fixed-length prefix
+    sorts consistently with the full name, so the levels respect the order for
+    any names; the prefix length only sets how many files share a block.
     """
     return forward_fill(
         df,
         columns,
         order=[line],
-        levels=[("_block", F.substring(F.col(file), 1, block_prefix)), ("_file", F.col(file))],
+        levels=[
+            ("_block", F.substring(F.col(file), 1, block_prefix)),
+            ("_file", F.col(file)),
+            ("_chunk", F.floor(F.col(line) / F.lit(chunk_lines))),
+        ],
     )

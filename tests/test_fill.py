@@ -95,3 +95,15 @@ def test_fill_is_idempotent(spark):
     once = ffill_in_file_order(_df(spark, rows), ["Date", "Close", "Ticker"])
     twice = ffill_in_file_order(once, ["Date", "Close", "Ticker"])
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_file_order_fill_with_small_chunks_and_blocks(spark):
+    rows = make_rows(23, 80)
+    got = {
+        (r.file_name, r.line_no): r.asDict()
+        for r in ffill_in_file_order(
+            _df(spark, rows), ["Date", "Close", "Ticker"], block_prefix=12, chunk_lines=3
+        ).collect()
+    }
+    want = brute_fill(rows, key=lambda r: 0, order=lambda r: (r["file_name"], r["line_no"]))
+    assert got == want
