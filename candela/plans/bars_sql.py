@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the valid bar set and its metrics.
+"""DuckDB restatements for the valid bar set and its metrics.
 
 These statements restate, over the landed tables registered as views, what
 the jobs compute; the test suite runs them in DuckDB and compares results.
-They are shared building blocks of the per-job reference statements.
+They are shared building blocks of the per-job restatements.
 """
 
 # Validation rule over the landed feed as a WHERE clause. A NaN is neither

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over the landed feed and CSV lines."""
+"""DuckDB restatements for the jobs over the landed feed and CSV lines."""
 
 from candela.plans.bars_sql import CURRENT_BARS_CTE, VALID_BAR_PREDICATE
 from candela.plans.common import KNOWN_AT

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the download-frame jobs at their defaults."""
+"""DuckDB restatements for the download-frame jobs at their defaults."""
 
 from candela.plans.bars_sql import VALID_BAR_PREDICATE
 from candela.plans.common import CORE_LIST

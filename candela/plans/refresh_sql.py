@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the daily refresh at its defaults."""
+"""DuckDB restatements for the daily refresh at its defaults."""
 
 from candela.plans.bars_sql import METRIC_COLUMNS_SQL, metrics_cte
 from candela.plans.ingest_sql import INGEST_QUOTES_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report and indicator jobs at their defaults."""
+"""DuckDB restatements for the report and indicator jobs at their defaults."""
 
 from candela.plans.bars_sql import BARS_AND_METRICS, CURRENT_BARS_CTE, METRIC_COLUMNS_SQL
 from candela.plans.common import (

@@ -11,7 +11,7 @@ SCHEMA = "file_name string, line_no bigint, Date date, Close double, Ticker stri
 
 
 def brute_fill(rows, key, order):
-    """Sequential reference: sort, then carry the last non-NULL value per group."""
+    """Sequential fill: sort, then carry the last non-NULL value per group."""
     out = {}
     groups = {}
     for r in rows:

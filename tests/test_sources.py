@@ -22,6 +22,7 @@ def lines_df(spark, files):
 
 
 def test_csv_lines_parse_by_header_name(spark):
+    # Made-up landed lines with the defects real files show: quotes, CR, N/A, blanks.
     files = {
         "a.csv": [
             "Date,Open,High,Low,Close,Volume,Ticker",
