@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.prices import daily_change, daily_range
+from candela.functions.validation import is_valid_bar
 from candela.schema import BAR_COLUMNS, FEED_COLUMNS
 
 
@@ -205,3 +206,24 @@ def table_profile(feed: DataFrame) -> DataFrame:
             )
         )
     return one.select(F.inline(F.array(*entries)))
+
+
+def delivery_health(feed: DataFrame) -> DataFrame:
+    """Per delivery: size, validity, tickers, date span and how far behind it ran.
+
+    One grouped aggregate by ``batch_id``, partial before the shuffle, so a
+    delivery holding a large share of the feed is reduced map-side.
+    ``max_days_behind`` is the largest gap in calendar days between the
+    delivery's landing day (UTC) and the date of a valid bar it carried.
+    """
+    valid = is_valid_bar()
+    landed_day = F.to_date(F.to_utc_timestamp(F.col("fetched_at"), F.current_timezone()))
+    return feed.groupBy("batch_id").agg(
+        F.min("fetched_at").alias("fetched_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.count_distinct(F.when(valid, F.col("Ticker"))).alias("tickers"),
+        F.min(F.when(valid, F.col("Date"))).alias("first_date"),
+        F.max(F.when(valid, F.col("Date"))).alias("last_date"),
+        F.max(F.when(valid, F.datediff(landed_day, F.col("Date")))).alias("max_days_behind"),
+    )

@@ -57,6 +57,11 @@ def approx_distinct_tickers(spark: SparkSession, root: str) -> DataFrame:
     return report.approx_distinct_tickers(feed(spark, root))
 
 
+def delivery_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per-delivery monitoring figures of the landed feed."""
+    return report.delivery_health(feed(spark, root))
+
+
 def csv_read(spark: SparkSession, root: str) -> DataFrame:
     """Typed bars of the landed CSV files."""
     return parse_csv_lines(landed_table(spark, root, "csv_lines"))
@@ -77,6 +82,7 @@ __all__ = [
     "bars_as_known_at",
     "csv_read",
     "dedup_feed",
+    "delivery_health",
     "key_conflicts",
     "quarantine_bars",
     "read_table_folder",

@@ -157,3 +157,13 @@ SELECT Ticker, max(Date) AS last_date, arg_max(Close, Date) AS latest_close,
     CAST(count(*) AS BIGINT) AS bar_count, avg(Close) AS average_close,
     CAST(coalesce(sum(Volume), 0) AS BIGINT) AS total_volume
 FROM current_bars GROUP BY Ticker"""
+
+DELIVERY_HEALTH_SQL = f"""
+SELECT batch_id, min(fetched_at) AS fetched_at, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) FILTER (WHERE {VALID_BAR_PREDICATE}) AS BIGINT) AS valid_rows,
+    CAST(count(DISTINCT Ticker) FILTER (WHERE {VALID_BAR_PREDICATE}) AS BIGINT) AS tickers,
+    min(Date) FILTER (WHERE {VALID_BAR_PREDICATE}) AS first_date,
+    max(Date) FILTER (WHERE {VALID_BAR_PREDICATE}) AS last_date,
+    CAST(max(CAST(timezone('UTC', fetched_at) AS DATE) - Date)
+        FILTER (WHERE {VALID_BAR_PREDICATE}) AS INTEGER) AS max_days_behind
+FROM bar_feed GROUP BY batch_id"""
