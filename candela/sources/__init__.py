@@ -1,13 +1,14 @@
 """Readers of landed data and writers of derived layers."""
 
 from candela.sources.csv_text import parse_csv_lines, read_csv_folder
-from candela.sources.landed import landed_table
+from candela.sources.landed import landed_table, read_table
 from candela.sources.parquet_folder import read_parquet_folder
 from candela.sources.sinks import (
     assert_not_reading,
     write_csv,
     write_parquet,
     write_partitioned,
+    write_table,
 )
 
 __all__ = [
@@ -16,7 +17,9 @@ __all__ = [
     "parse_csv_lines",
     "read_csv_folder",
     "read_parquet_folder",
+    "read_table",
     "write_csv",
     "write_parquet",
     "write_partitioned",
+    "write_table",
 ]

@@ -109,3 +109,14 @@ def test_parquet_folder_without_files_is_an_error(spark):
     os.makedirs(f"{empty}/sub")
     with pytest.raises(FileNotFoundError):
         read_parquet_folder(spark, empty, BAR_SCHEMA)
+
+
+def test_table_round_trip_by_format(spark):
+    from candela.sources.landed import read_table
+    from candela.sources.sinks import write_table
+
+    folder = tempfile.mkdtemp(prefix="tbl-") + "/out"
+    write_table(bars_df(spark, ROWS * 3), folder)
+    write_table(bars_df(spark, ROWS), folder)
+    back = read_table(spark, folder, schema=BAR_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
