@@ -39,17 +39,23 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def latest_versions(
+    rows: DataFrame, extra: list[str] | None = None, with_delivery: bool = True
+) -> DataFrame:
     """One row per (Ticker, Date): the preferred version among ``rows``.
 
     ``rows`` must be valid feed rows. Struct comparison orders fields left to
     right with NULL lowest, which is exactly the tie-break rule. ``extra``
-    columns ride along in the struct and come from the chosen row.
+    columns ride along in the struct and come from the chosen row. Without
+    ``with_delivery`` the result has only the bar columns, and ``batch_id``
+    is not carried through the shuffle.
     """
-    payload = [c for c in ["batch_id", *(extra or [])] if c in rows.columns]
+    payload = ["batch_id"] if with_delivery and "batch_id" in rows.columns else []
+    payload += [c for c in (extra or []) if c in rows.columns]
     best = F.max(F.struct(*VERSION_ORDER, *payload)).alias("_v")
     out = rows.groupBy(*KEY).agg(best)
-    cols = [F.col(f"_v.{c}").alias(c) if c not in KEY else F.col(c) for c in FEED_COLUMNS]
+    names = FEED_COLUMNS if with_delivery else BAR_COLUMNS
+    cols = [F.col(f"_v.{c}").alias(c) if c not in KEY else F.col(c) for c in names]
     extras = [F.col(f"_v.{c}").alias(c) for c in (extra or []) if c in rows.columns]
     return out.select(*cols, *extras)
 
@@ -65,7 +71,7 @@ def current_bars(feed: DataFrame) -> DataFrame:
 
 def bars(feed: DataFrame) -> DataFrame:
     """The valid bar set with only the seven bar columns."""
-    return current_bars(feed).select(*BAR_COLUMNS)
+    return latest_versions(valid_rows(feed), with_delivery=False)
 
 
 def bars_as_known_at(feed: DataFrame, instant) -> DataFrame:

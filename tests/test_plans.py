@@ -46,8 +46,8 @@ def test_single_ticker_slice_filters_in_the_scan(spark, root):
 def test_projection_prunes_columns(spark, root):
     plan = plan_of(report_jobs.volume_series(spark, root))
     schema = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
-    assert "batch_id" in schema  # the version choice needs the delivery
-    assert "line" not in schema
+    assert "fetched_at" in schema  # the version choice orders by delivery time
+    assert "batch_id" not in schema  # ... but the bar set does not carry the delivery
 
 
 def test_profile_is_one_aggregate_pass(spark, root):
