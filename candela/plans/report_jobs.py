@@ -18,6 +18,7 @@ from candela.plans.common import (
     bars,
 )
 from candela.schema import BAR_COLUMNS
+from candela.session import materialize
 from candela.sources.landed import landed_table
 
 
@@ -103,7 +104,12 @@ def close_correlation(spark: SparkSession, root: str, list_name: str = CORE_LIST
     """Pairwise close correlation over the tickers of one list that have bars."""
     lists = landed_table(spark, root, "ticker_lists")
     members = lists.where(F.col("list_name") == list_name).select("list_name", "Ticker").distinct()
-    return stats.close_correlation(bars(spark, root), members)
+    # The list's bars feed both sides of the self-join and the pair grid; they
+    # are written once (list size x trading days) instead of rescanning the feed.
+    scoped = materialize(
+        semi_join_members(bars(spark, root), members).select("Ticker", "Date", "Close")
+    )
+    return stats.close_correlation(scoped, members)
 
 
 def universe_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -41,6 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For a small intermediate that a plan uses several times: every use reads
+    the written copy instead of recomputing it from the landed tables, and the
+    copy survives the loss of executors (unlike a cache or a local checkpoint).
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
@@ -75,6 +88,7 @@ def qualify(spark: SparkSession, path: str) -> str:
 __all__ = [
     "local_session",
     "checkpoint_root",
+    "materialize",
     "work_dir",
     "exists",
     "delete",
