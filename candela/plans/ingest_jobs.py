@@ -44,13 +44,14 @@ def quotes_for_list(
     """Validated long bars of one request for the tickers of one list.
 
     Keeping only the list's tickers is a left-semi join on exact text, so a
-    ticker named twice in the list adds nothing.
+    ticker named twice in the list adds nothing; copies of a download row
+    collapse to one bar per (Ticker, Date).
     """
     wide = landed_table(spark, root, "wide_quotes")
     rid = latest_request(wide) if request_id is None else request_id
     members = list_members(landed_table(spark, root, "ticker_lists"), list_name)
     long = request_bars(wide, rid).join(members, "Ticker", "left_semi")
-    return long.where(is_valid_bar()).select(*BAR_COLUMNS)
+    return long.where(is_valid_bar()).select(*BAR_COLUMNS).dropDuplicates()
 
 
 def ingest_quotes(
