@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.functions.validation import valid_prices
-from candela.schema import BAR_COLUMNS, FEED_COLUMNS, PRICE_COLUMNS
+from candela.schema import FEED_COLUMNS, PRICE_COLUMNS
 
 QUOTE_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
 _WIDE_KEYS = ["request_id", "as_of", "Date"]
@@ -43,11 +43,7 @@ def wide_to_long(wide: DataFrame, tickers: list[str] | None = None) -> DataFrame
         for name in names
     ]
     if not entries:
-        return wide.select(*keys).where(F.lit(False)).select(
-            *keys, *[F.lit(None).cast(t).alias(n) for n, t in
-                     [("Ticker", "string"), ("Open", "double"), ("High", "double"),
-                      ("Low", "double"), ("Close", "double"), ("Volume", "bigint")]]
-        )
+        raise ValueError("the download frame has no per-ticker quote columns")
     return wide.select(*keys, F.inline(F.array(*entries)))
 
 
@@ -102,7 +98,6 @@ def union_feeds(feed: DataFrame, parsed_csv: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BAR_COLUMNS",
     "close_matrix",
     "list_members",
     "select_universe",
