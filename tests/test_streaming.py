@@ -81,3 +81,41 @@ def test_metrics_rewrite_rows_reached_by_late_bars(spark, feed_rows):
                 assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9), (k, c)
             else:
                 assert a == b, (k, c)
+
+
+def test_metrics_with_monthly_cells_and_a_sparse_ticker(spark):
+    # Made-up feed over five months; ticker SPR trades rarely, so its context
+    # lies in older periods than the batch's recent window.
+    rows = []
+    day = dt.date(2024, 1, 1)
+    batch = 0
+    for i in range(150):
+        day += dt.timedelta(days=1)
+        batch += 1
+        fetched = ts(f"{day.isoformat()} 21:00:00")
+        c = float(10 + (i * 7) % 11)
+        rows.append((day, c, c, c, c, None if i % 9 == 0 else i, "DLY", batch, fetched))
+        if i % 25 == 0:
+            rows.append((day, c + 1, c + 1, c + 1, c + 1, None, "SPR", batch, fetched))
+        if i % 40 == 39:
+            late = day - dt.timedelta(days=35)
+            rows.append((late, 99.0, 99.0, 99.0, 99.0, 5, "DLY", batch, fetched))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="work-")
+    _land(spark, [r for r in rows if r[7] <= 100], landing)
+    stream_financial_metrics(spark, landing, work, files_per_trigger=1, buckets=2, period="month")
+    _land(spark, [r for r in rows if r[7] > 100], landing)
+    out = stream_financial_metrics(
+        spark, landing, work, files_per_trigger=1, buckets=2, period="month"
+    )
+    want = financial_metrics(current_bars(feed_df(spark, rows)).select(*BAR_COLUMNS))
+    got = {(r.Ticker, r.Date): r for r in out.collect()}
+    exp = {(r.Ticker, r.Date): r for r in want.collect()}
+    assert got.keys() == exp.keys()
+    for k, r in exp.items():
+        for c in want.columns:
+            a, b = got[k][c], r[c]
+            if isinstance(b, float):
+                assert a is not None and a == pytest.approx(b, rel=1e-9), (k, c)
+            else:
+                assert a == b, (k, c)
