@@ -86,11 +86,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bars from a folder of CSV files with headers.
+    """Typed bars from a folder of CSV files that share one header.
 
-    Spark's CSV reader maps each file's header names to columns; every field
-    is read as text and typed by :func:`type_bar_fields`, so the declared bar
-    schema is applied by name.
+    Spark's CSV reader maps the header names to columns; every field is read
+    as text and typed by :func:`type_bar_fields`, so the declared bar schema is
+    applied by name. This suits folders written by :func:`write_csv`; landed
+    files whose headers differ from file to file are parsed per file from
+    their lines with :func:`parse_csv_lines`.
     """
     raw_df = (
         spark.read.option("header", "true")
