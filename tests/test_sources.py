@@ -120,3 +120,14 @@ def test_table_round_trip_by_format(spark):
     write_table(bars_df(spark, ROWS), folder)
     back = read_table(spark, folder, schema=BAR_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
+
+
+def test_refuses_a_target_inside_a_declared_source(spark):
+    folder = tempfile.mkdtemp(prefix="layers-")
+    df = bars_df(spark, ROWS)
+    with pytest.raises(ValueError):
+        write_parquet(df, f"{folder}/csv/staged", sources=[f"{folder}/csv"])
+    with pytest.raises(ValueError):
+        write_partitioned(df, folder, ["Ticker"], sources=[f"{folder}/csv"])
+    write_parquet(df, f"{folder}/staged", sources=[f"{folder}/csv"])
+    assert spark.read.parquet(f"{folder}/staged").count() == 3
