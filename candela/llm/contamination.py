@@ -85,25 +85,30 @@ class SeedIndex:
                 yield t, i, int(equal[-1]), int(hi - lo)
 
 
+def seed_indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
+    """Indexes of all items of ``benchmark`` (``item_id``, ``text``), each of about ``BLOCK_WORDS`` words."""
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + size // (5 * BLOCK_WORDS)
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        part = part.combine_chunks()
+        texts = part.column("text").combine_chunks() if len(part) else pa.array([], pa.string())
+        yield SeedIndex(part.column("item_id").to_numpy(), texts)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents quote, a row for each document and item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. A document quotes
     an item if, side by side, at least ``EQUAL`` of some ``SPAN`` words in a row are equal (of
     all words, for shorter items; items shorter than the shortest seed can't be found).
-    Returns ``doc_id``, ``item_id``, ``equal_words`` and ``aligned_words``. The benchmark goes to the
-    tasks in blocks of about ``BLOCK_WORDS`` words, each held against all documents.
+    Returns ``doc_id``, ``item_id``, ``equal_words`` and ``aligned_words``. Null and empty texts quote
+    nothing. The benchmark goes to the tasks in blocks, each held against all documents.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + size // (5 * BLOCK_WORDS)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        part = part.combine_chunks()
-        column = part.column("text").combine_chunks() if len(part) else pa.array([], pa.string())
-        index = SeedIndex(part.column("item_id").to_numpy(), column)
+    for index in seed_indexes(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
@@ -122,9 +127,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         rows = texts.mapInArrow(search, "doc_id long, item_id long, equal_words long, aligned_words long")
         found = rows if found is None else found.unionByName(rows)
-    return found.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("equal_words", "aligned_words")).alias("best")
-    ).select("doc_id", "item_id", "best.*")
+    best = F.max(F.struct("equal_words", "aligned_words")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +139,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without those that quote a benchmark item."""
-    found = find_contamination(docs, landed_table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that quote a benchmark item; no text is shuffled."""
+    schema = docs.schema
+    for index in seed_indexes(landed_table(spark, root, "benchmark")):
+
+        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                keep = np.ones(len(batch), bool)
+                for text, *_ in index.overlaps(*word_hashes(batch.column("text"))):
+                    keep[text] = False
+                yield batch.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, schema)
+    return docs

@@ -204,13 +204,8 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """A quality score for every document, learned from all labelled ones outside the held-out fifth.
-
-    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0, 1 or null).
-    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better) and ``predicted``. Null and
-    empty texts are scored like any other, by statistics that are all 0.
-    """
+def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame]:
+    """A model of all labelled documents outside the held-out fifth, and every document's statistics."""
     stage = Stage(docs.sparkSession, "quality")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +222,17 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     measured = stage.keep(measured, "statistics")
     known = labels.where(F.col("quality").isin(0, 1) & ~in_fold(5, 0)).select("doc_id", "quality")
-    model = fit_quality(stage.keep(measured.join(known.distinct(), "doc_id"), "labelled"))
+    return fit_quality(stage.keep(measured.join(known.distinct(), "doc_id"), "labelled")), measured
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A quality score for every document.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0, 1 or null).
+    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better) and ``predicted``. Null and
+    empty texts are scored like any other, by statistics that are all 0.
+    """
+    model, measured = learn_quality(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,7 +254,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without those whose predicted quality is poor."""
-    scores = score_quality(docs, landed_table(spark, root, "labels"))
-    poor = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those whose predicted quality is poor.
+
+    The model goes to the documents, so that no text is shuffled.
+    """
+    model, _ = learn_quality(docs, landed_table(spark, root, "labels"))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            statistics = text_statistics(batch.column("text")).astype(np.float32)
+            yield batch.filter(pa.array(model.score(statistics) >= ACCEPT))
+
+    return docs.mapInArrow(good, docs.schema)
