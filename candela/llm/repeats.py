@@ -50,7 +50,10 @@ def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_blocks(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Blocks of all texts: text number, start, windows, offset of the anchor, hashes of anchor and content."""
+    """Blocks: text number, start, windows, offset of the anchor, hashes of anchor and content, times.
+
+    In periodic text one block follows itself many times; such a run comes as one with ``times``.
+    """
     out = []
     ends = at[1:] - length + 1
     cuts = np.unique(np.concatenate([at[:-1], ends[ends > at[:-1]]]))
@@ -73,18 +76,24 @@ def find_blocks(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tup
         place = anchor[start]
         out.append((text, start + lo - at[text], windows, place - start, seeds[place].view(np.int64), content.view(np.int64)))
     if not out:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
-    return tuple(np.concatenate(x) for x in zip(*out))
+        return tuple(np.zeros(0, np.int64) for _ in range(7))
+    text, start, windows, place, anchor, content = (np.concatenate(x) for x in zip(*out))
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + windows[:-1])
+    new[1:] |= (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1]) | (windows[1:] != windows[:-1])
+    new = np.flatnonzero(new)
+    times = np.diff(np.append(new, len(text)))
+    return *(x[new] for x in (text, start, windows, place, anchor, content)), times
 
 
-_BLOCK = "start long, windows int, place int, anchor long, content long"
+_BLOCK = "start long, windows int, place int, anchor long, content long, times int"
 
 
 def _blocks(length: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, at = text_bytes(batch.column("text"))
-            text, start, windows, place, anchor, content = find_blocks(data, at, length, seed)
+            text, start, windows, place, anchor, content, times = find_blocks(data, at, length, seed)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(text)),
@@ -93,8 +102,9 @@ def _blocks(length: int, seed: int):
                     pa.array(place.astype(np.int32)),
                     pa.array(anchor),
                     pa.array(content),
+                    pa.array(times.astype(np.int32)),
                 ],
-                ["doc_id", "start", "windows", "place", "anchor", "content"],
+                ["doc_id", "start", "windows", "place", "anchor", "content", "times"],
             )
 
     return run
@@ -168,12 +178,14 @@ def maximal_repeats(bodies: list[bytes], places: list[int], length: int) -> list
     return out
 
 
-def _widest(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Without the ranges that lie in a wider one of the same member."""
+def _joined(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The same bytes of each member in as few ranges as possible."""
     out: list[tuple[int, int, int, int]] = []
-    for x in sorted(found, key=lambda x: (x[1], x[2], -x[3])):
-        if not out or out[-1][1] != x[1] or x[3] > out[-1][3]:
-            out.append(x)
+    for number, member, lo, hi in sorted(found, key=lambda x: x[1:]):
+        if out and out[-1][1] == member and lo <= out[-1][3]:
+            number, _, lo, end = out.pop()
+            hi = max(hi, end)
+        out.append((number, member, lo, hi))
     return out
 
 
@@ -186,7 +198,7 @@ def _scan(length: int, nested: bool):
             bodies, places = group.column("body").to_pylist(), group.column("place").to_pylist()
             found = maximal_repeats([bodies[i] for i in row], [places[i] for i in row], length)
             found = [(n, int(row[m]), lo, hi) for n, m, lo, hi in found]
-            found = sorted(set(found)) if nested else _widest(found)
+            found = sorted(set(found)) if nested else _joined(found)
             if found:
                 number, member, lo, hi = (np.array(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
@@ -234,20 +246,20 @@ def repeat_occurrences(
 
     ``repeat`` names the repeated string, ``start`` and ``end`` are bytes of document ``doc_id``. A
     repeat much longer than ``length`` comes as several that overlap, one for each anchor.
-    Without ``nested``, ranges inside wider ones are left out. Takes ``doc_id`` (unique) and
+    Without ``nested``, ranges of one block that overlap are joined, which keeps the bytes covered. Takes ``doc_id`` (unique) and
     ``text``; null and short texts have no repeats.
     """
     stage = stage or Stage(docs.sparkSession, "repeats")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = stage.keep(texts.mapInArrow(_blocks(length, seed), f"doc_id long, {_BLOCK}"), "blocks")
     again = stage.keep(
-        blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1"), "again"
+        blocks.groupBy("anchor").agg(F.sum("times").alias("seen")).where("seen > 1"), "again"
     )
     repeated = stage.keep(blocks.join(again.select("anchor"), "anchor"), "repeated")
     stage.drop("blocks", "again")
     kinds = stage.keep(
         repeated.groupBy("anchor", "content").agg(
-            F.count(F.lit(1)).alias("copies"),
+            F.sum("times").alias("copies"),
             F.min(F.struct("doc_id", "start", "windows", "place")).alias("at"),
         ),
         "kinds",
@@ -288,11 +300,18 @@ def repeat_occurrences(
             )
         )
     found = stage.keep(found, "found")
-    return repeated.join(found, ["anchor", "content"]).select(
-        "repeat",
-        "doc_id",
-        (F.col("start") + F.col("lo")).alias("start"),
-        (F.col("start") + F.col("hi")).alias("end"),
+    # A run of equal blocks that is repeated as a whole is one range; others are placed one by one.
+    whole = (F.col("lo") == 0) & (F.col("hi") == F.col("windows") - 1 + length) & F.lit(not nested)
+    last = F.when(whole, F.col("times") - 1).otherwise(F.col("step"))
+    return (
+        repeated.join(found, ["anchor", "content"])
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(whole, 0).otherwise(F.col("times") - 1))))
+        .select(
+            "repeat",
+            "doc_id",
+            (F.col("start") + F.col("step") * F.col("windows") + F.col("lo")).alias("start"),
+            (F.col("start") + last * F.col("windows") + F.col("hi")).alias("end"),
+        )
     )
 
 
