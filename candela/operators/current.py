@@ -126,3 +126,26 @@ def key_conflicts(feed: DataFrame) -> DataFrame:
             "max_close",
         )
     )
+
+
+def bar_revisions(feed: DataFrame) -> DataFrame:
+    """Bars whose Close or Volume changed between landings, with first and latest values.
+
+    The valid rows of one bar that landed at the same time count as one landing, with the
+    preferred row's values. A value that changed and changed back counts; NULL is a value.
+    """
+    landings = valid_rows(feed).groupBy(*KEY, "fetched_at").agg(F.max(F.struct("Close", "Volume")).alias("v"))
+    spans = landings.groupBy(*KEY).agg(
+        F.min(F.struct("fetched_at", "v")).alias("first"),
+        F.max(F.struct("fetched_at", "v")).alias("last"),
+        F.min("v").alias("low"),
+        F.max("v").alias("high"),
+    )
+    return spans.where(~F.col("low").eqNullSafe(F.col("high"))).select(
+        *KEY,
+        *(
+            F.col(f"{side}.{field}").alias(f"{side}_{name}")
+            for side in ("first", "last")
+            for field, name in (("v.Close", "close"), ("v.Volume", "volume"), ("fetched_at", "fetched_at"))
+        ),
+    )

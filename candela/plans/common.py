@@ -15,6 +15,7 @@ REPORT_TO = "2024-12-31"
 SLICE_TICKER = "ZQIX"
 CORE_LIST = "core"
 UNIVERSE_DAY = "2024-07-01"
+REFRESH_FROM = "2024-07-01"
 KNOWN_AT = "2022-06-30 00:00:00Z"
 
 

@@ -62,6 +62,11 @@ def delivery_health(spark: SparkSession, root: str) -> DataFrame:
     return report.delivery_health(feed(spark, root))
 
 
+def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Revised bars of the landed feed, with first and latest values."""
+    return current.bar_revisions(feed(spark, root))
+
+
 def csv_read(spark: SparkSession, root: str) -> DataFrame:
     """Typed bars of the landed CSV files."""
     return parse_csv_lines(landed_table(spark, root, "csv_lines"))
@@ -79,6 +84,7 @@ def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "approx_distinct_tickers",
+    "bar_revisions",
     "bars_as_known_at",
     "csv_read",
     "dedup_feed",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators import report, stats
+from candela.operators.current import bars as valid_bar_set
 from candela.operators.reshape import list_members, select_universe as semi_join_members
 from candela.operators.reshape import trailing_window
 from candela.plans.common import (
@@ -16,6 +17,7 @@ from candela.plans.common import (
     SLICE_TICKER,
     UNIVERSE_DAY,
     bars,
+    feed,
 )
 from candela.schema import BAR_COLUMNS
 from candela.session import materialize
@@ -107,7 +109,7 @@ def close_correlation(spark: SparkSession, root: str, list_name: str = CORE_LIST
     # The list's bars feed both sides of the self-join and the pair grid; they
     # are written once (list size x trading days) instead of rescanning the feed.
     scoped = materialize(
-        semi_join_members(bars(spark, root), members).select("Ticker", "Date", "Close")
+        valid_bar_set(semi_join_members(feed(spark, root), members)).select("Ticker", "Date", "Close")
     )
     return stats.close_correlation(scoped, members)
 
@@ -122,4 +124,6 @@ def select_universe(
     """Bars of one list's tickers over the trailing 730 days before ``as_of``."""
     members = list_members(landed_table(spark, root, "ticker_lists"), list_name)
     window = trailing_window("Date", F.lit(as_of).cast("date"))
-    return semi_join_members(bars(spark, root).where(window), members).select(*BAR_COLUMNS)
+    # Ticker and Date are the key of a bar, so other bars can go before versions are chosen.
+    rows = semi_join_members(feed(spark, root).where(window), members)
+    return valid_bar_set(rows).select(*BAR_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 
@@ -24,7 +25,9 @@ def read_parquet_folder(
         reader = reader.schema(schema)
     try:
         df = reader.parquet(path)
-    except Exception as exc:  # Spark cannot infer a schema from zero files
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         raise FileNotFoundError(f"no Parquet file under {path}") from exc
     if not df.inputFiles():
         raise FileNotFoundError(f"no Parquet file under {path}")

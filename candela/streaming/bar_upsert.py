@@ -21,15 +21,15 @@ def stream_bar_upsert(
     files_per_trigger: int = 2,
     buckets: int = 8,
     period: str = "year",
-    once: bool = True,
 ) -> DataFrame:
-    """Merge every micro-batch of the landed feed into ``<work>/store``."""
+    """Merge every micro-batch of the landed feed into ``<work>/bar-upsert/store``."""
+    work = f"{work}/bar-upsert"
     store = BarStore(spark, f"{work}/store", buckets, period)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id:08d}")
+    def merge_batch(batch: DataFrame, update_id: str) -> None:
+        store.merge(batch, update_id)
 
     run_batches(
-        feed_stream(spark, landing, files_per_trigger), merge_batch, f"{work}/checkpoint", once
+        feed_stream(spark, landing, files_per_trigger), merge_batch, f"{work}/checkpoint"
     )
     return store.current()

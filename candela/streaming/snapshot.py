@@ -70,14 +70,13 @@ def stream_ticker_snapshot(
     files_per_trigger: int = 2,
     buckets: int = 8,
     period: str = "year",
-    once: bool = True,
 ) -> DataFrame:
     """Stream the landed feed into the bar store and the per-ticker summary."""
+    work = f"{work}/ticker-snapshot"
     store = BarStore(spark, f"{work}/store", buckets, period)
     table = CellTable(spark, f"{work}/snapshot", ["bucket"], SNAPSHOT_SCHEMA)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        update_id = f"stream-{batch_id:08d}"
+    def each(batch: DataFrame, update_id: str) -> None:
         batch = batch.persist()
         try:
             store.merge(batch, update_id)
@@ -86,5 +85,5 @@ def stream_ticker_snapshot(
         finally:
             batch.unpersist()
 
-    run_batches(feed_stream(spark, landing, files_per_trigger), each, f"{work}/checkpoint", once)
+    run_batches(feed_stream(spark, landing, files_per_trigger), each, f"{work}/checkpoint")
     return table.read().select(*SNAPSHOT_COLUMNS)

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import random
+import os
 import tempfile
+import time
 
 import pytest
 
@@ -119,3 +121,29 @@ def test_metrics_with_monthly_cells_and_a_sparse_ticker(spark):
                 assert a is not None and a == pytest.approx(b, rel=1e-9), (k, c)
             else:
                 assert a == b, (k, c)
+
+
+def _by_key(df):
+    return sorted((r.Ticker, str(r.Date), r.Close) for r in df.collect())
+
+
+def test_no_delivery_is_lost(spark, feed_rows):
+    """An old file landing late, a new checkpoint over a kept store, and two jobs in one folder."""
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="work-")
+    want = _by_key(current_bars(feed_df(spark, feed_rows)))
+    half = len(feed_rows) // 2
+    _land(spark, feed_rows[:half], landing)
+    first = {name for name in os.listdir(landing) if name.endswith(".parquet")}
+    _land(spark, feed_rows[half:], landing)
+    for name in set(os.listdir(landing)) - first:
+        if name.endswith(".parquet"):
+            month_ago = time.time() - 30 * 86400
+            os.utime(os.path.join(landing, name), (month_ago, month_ago))
+    assert _by_key(stream_bar_upsert(spark, landing, work)) == want
+    assert stream_ticker_snapshot(spark, landing, work).count() == len({k for k, *_ in want})
+
+    more = tempfile.mkdtemp(prefix="landing-")
+    added = (dt.date(2024, 6, 3), 5.0, 5.0, 5.0, 5.0, 1, "NEW", 9999, ts("2024-06-03 21:00:00"))
+    _land(spark, [added], more)
+    os.rename(f"{work}/bar-upsert/checkpoint", f"{work}/bar-upsert/old-checkpoint")
+    assert _by_key(stream_bar_upsert(spark, more, work)) == sorted([*want, ("NEW", "2024-06-03", 5.0)])
