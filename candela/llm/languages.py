@@ -142,15 +142,16 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     table = training.join(chosen, "doc_id").select("lang", "text").mapInArrow(
         measure, "lang string, grams array<int>, share array<double>"
-    ).collect()
-    names = sorted({r["lang"] for r in table})
+    ).toArrow().combine_chunks()
+    spoken = table.column("lang").to_pylist()
+    names = sorted(set(spoken))
     weights, heat = np.zeros((1 << BITS, max(len(names), 1))), 1.0
     if names:
-        rows = []
-        for r in table:
-            own = np.array(r["grams"])
-            rows.append((own, 10 * np.array(r["share"]) * rarity[own]))
-        target = np.array([names.index(r["lang"]) for r in table])
+        grams, share = table.column("grams").combine_chunks(), table.column("share").combine_chunks()
+        at, grams, share = np.append(0, np.cumsum(grams.value_lengths())), grams.flatten().to_numpy(), share.flatten().to_numpy()
+        value = 10 * share * rarity[grams]
+        rows = [(grams[i:j], value[i:j]) for i, j in zip(at, at[1:])]
+        target = np.array([names.index(s) for s in spoken])
         apart = np.arange(len(rows)) % 5 == 0
         weights = follow_the_leader([r for r, a in zip(rows, apart) if not a], target[~apart], len(names))
         margins = np.array([v @ weights[k] for (k, v), a in zip(rows, apart) if a]).reshape(-1, len(names))
