@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+GRID_PARTS = 32
+
 
 def close_correlation(bars: DataFrame, members: DataFrame) -> DataFrame:
     """Pearson correlation of Close levels for every ordered pair of a list's tickers.
@@ -15,10 +17,10 @@ def close_correlation(bars: DataFrame, members: DataFrame) -> DataFrame:
     aggregated per pair with Spark's covariance and deviation aggregates
     (numerically stable, partial before the shuffle). Each triangle row is
     mirrored in place by ``explode``. The output is by definition the full
-    pair matrix of the scope, so the scope's pair grid (its diagonal rows
-    paired on the list name) is left-joined with the statistics, and pairs with
-    no common date get N = 0. Correlation is NULL when N < 2 or either side is
-    constant over the common dates.
+    pair matrix of the scope, so the scope's pair grid is left-joined with the
+    statistics, and pairs with no common date get N = 0. The grid's right side is
+    dealt into ``GRID_PARTS`` parts, so that one long list is paired by many tasks.
+    Correlation is NULL when N < 2 or either side is constant over the common dates.
     """
     scoped = bars.select("Ticker", "Date", "Close").join(members.select("list_name", "Ticker"), "Ticker")
     a = scoped.select("list_name", F.col("Ticker").alias("Ticker_A"), "Date", F.col("Close").alias("x"))
@@ -64,7 +66,13 @@ def close_correlation(bars: DataFrame, members: DataFrame) -> DataFrame:
         "Correlation",
     )
     scope = pairs.where(F.col("Ticker_A") == F.col("Ticker_B")).select("list_name", "Ticker_A")
-    grid = scope.join(scope.select("list_name", F.col("Ticker_A").alias("Ticker_B")), "list_name")
+    parts = F.sequence(F.lit(0), F.lit(GRID_PARTS - 1)).cast("array<long>")
+    right = scope.select(
+        "list_name",
+        F.col("Ticker_A").alias("Ticker_B"),
+        F.pmod(F.xxhash64("Ticker_A"), F.lit(GRID_PARTS)).cast("long").alias("_part"),
+    )
+    grid = scope.withColumn("_part", F.explode(parts)).join(right, ["list_name", "_part"])
     return grid.join(both, ["list_name", "Ticker_A", "Ticker_B"], "left").select(
         "Ticker_A",
         "Ticker_B",

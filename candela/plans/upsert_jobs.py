@@ -13,9 +13,9 @@ def upsert_bars(
     spark: SparkSession,
     root: str,
     store_path: str | None = None,
-    deliveries_per_merge: int = 200,
-    buckets: int = 8,
-    period: str = "year",
+    deliveries_per_merge: int | None = None,
+    buckets: int | None = None,
+    period: str | None = None,
 ) -> DataFrame:
     """Merge every unmerged delivery of the landed feed; return the stored table."""
     store = BarStore(spark, store_path or work_dir(spark, "bar-store"), buckets, period)
