@@ -79,6 +79,19 @@ class TurnModel:
             first[::2] = np.log(start / start.sum())
             return cls(first, np.log(follow), np.log(looks / size[:, None]))
 
+    def __post_init__(self):
+        """Tabulate the chance of a line in each state, by its marker (a role, a person, none) and features."""
+        self.reached = np.ascontiguousarray(self.follow.T)
+        marks = np.empty((len(ROLES) + 3, 2 * len(ROLES)))
+        marks[: len(ROLES)], marks[len(ROLES) : -1], marks[-1] = np.log(1e-4), np.log(1e-3), 0
+        marks[: len(ROLES), ::2] = np.log(MARKED * (1 - TRUE) / 2)
+        for role in range(len(ROLES)):
+            marks[role, 2 * role] = np.log(MARKED * TRUE)
+        for person in range(2):
+            marks[len(ROLES) + person, 2 * (1 + person)] = np.log(MARKED)
+        marks[-1, ::2] = np.log(1 - MARKED)
+        self.lines = marks[:, None] + self.looks.T[None]
+
     def turns(self, text: str) -> list[tuple[str, str]]:
         """Role and text of each turn; markers are taken off, blank turns stay."""
         lines = text.split("\n")
@@ -91,24 +104,14 @@ class TurnModel:
                 count[name] = count.get(name, 0) + 1
             seen.append((_ROLE_OF.get(name, name), line[found.end() :] if found else line))
         persons = [name for name, n in count.items() if n > 1 or name == seen[0][0]][:2]
-        score, back = self.start, []
-        for k, (mark, line) in enumerate(seen):
-            own = self.looks[:, _features(line)].copy()
-            if isinstance(mark, int):
-                own += np.log(1e-4)
-                own[::2] += np.log(MARKED * (1 - TRUE) / 2) - np.log(1e-4)
-                own[2 * mark] += np.log(2 * TRUE / (1 - TRUE))
-            elif mark in persons:
-                own += np.log(1e-3)
-                likely = 2 * (1 + persons.index(mark))
-                own[likely] += np.log(MARKED) - np.log(1e-3)
-            else:
-                own[::2] += np.log(1 - MARKED)
-            if k:
-                total = score[:, None] + self.follow
-                back.append(total.argmax(0))
-                score = total.max(0)
-            score = score + own
+        kind = {name: len(ROLES) + k for k, name in enumerate(persons)}
+        kinds = [mark if isinstance(mark, int) else kind.get(mark, len(ROLES) + 2) for mark, _ in seen]
+        chances = self.lines[kinds, [_features(line) for _, line in seen]]
+        score, back = self.start + chances[0], []
+        for own in chances[1:]:
+            total = score + self.reached
+            back.append(total.argmax(1))
+            score = total.max(1) + own
         states = [int(score.argmax())]
         for step in reversed(back):
             states.append(int(step[states[-1]]))
