@@ -64,6 +64,25 @@ def test_near_copies_equal_exhaustive_comparison(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in out.values())
 
 
+def test_many_edits_of_one_text_meet_it(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE", 40)
+    rng = random.Random(12)
+    first = [f"word{k}" for k in range(150)]
+    texts = [" ".join(first)]
+    for i in range(400):
+        words = first.copy()
+        for k in rng.sample(range(0, 150, 10), 4):
+            words[k + rng.randrange(5)] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    texts = texts[1:201] + texts[:1] + texts[201:]
+    sets = [plain_shingles(t) for t in texts]
+    shares = [len(s & sets[200]) / len(s | sets[200]) for s in sets]
+    assert min(shares) >= 0.75
+    assert np.mean([len(s & sets[0]) / len(s | sets[0]) < 0.75 for s in sets]) > 0.9
+    out = near_copies.near_copies(documents(spark, texts)).collect()
+    assert {r.component_id for r in out} == {0}
+
+
 @pytest.mark.parametrize("group", [4000, 3])
 def test_repeated_passages_equal_plain_search(spark, group):
     rng = random.Random(4)
