@@ -83,6 +83,18 @@ def test_many_edits_of_one_text_meet_it(spark, monkeypatch):
     assert {r.component_id for r in out} == {0}
 
 
+def test_near_copies_within_a_large_set_of_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE", 40)
+    form, texts = [f"word{k}" for k in range(150)], []
+    for i in range(200):
+        filled = form[:127] + [f"entry{i}x{k}" for k in range(23)]
+        texts += [" ".join(filled), " ".join([*filled[:-1], "changed"])]
+    sets = [plain_shingles(t) for t in texts[:3]]
+    assert len(sets[0] & sets[1]) / len(sets[0] | sets[1]) >= 0.75 > len(sets[0] & sets[2]) / len(sets[0] | sets[2])
+    out = near_copies.near_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 for i in range(400)}
+
+
 @pytest.mark.parametrize("group", [4000, 3])
 def test_repeated_passages_equal_plain_search(spark, group):
     rng = random.Random(4)
