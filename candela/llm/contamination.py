@@ -3,8 +3,8 @@
 A seed is a fixed mask over consecutive words that ignores some of them: two passages share the
 seed's hash although the ignored words differ. The hashes of all benchmark items are looked up
 in every document. Each hit puts the item beside the document, and the words around it are
-compared one by one, so that a passage counts however many single words were replaced, up to the
-share allowed.
+compared one by one. The masks are chosen so that wherever the replaced words stand, up to the share
+allowed, one of the masks fits between them: no such passage is missed.
 """
 
 from __future__ import annotations
@@ -19,12 +19,28 @@ from pyspark.sql import functions as F
 from candela.llm.words import _BASE, mix, slices, word_hashes
 from candela.sources.landed import landed_table
 
-MASKS = ("111010010111", "11011000101011", "11111111")
 SPAN = 13
 EQUAL = 0.75
+#: Masks by the number of words of an item, the last for all items of ``SPAN`` words and more.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("111", "1101", "1011"),
+    5: ("111", "1101"),
+    6: ("1111", "11011"),
+    7: ("11111", "111011", "110111"),
+    8: ("11011", "1111", "1100011"),
+    9: ("111011", "1001111", "11010011", "111101"),
+    10: ("111011", "11010011", "11111"),
+    11: ("1111011", "110001111", "1101100011"),
+    12: ("111011", "110100011", "11001011", "110111"),
+    13: ("11010111", "1110010011", "111111", "11001010011", "1101100011", "110001010101"),
+}
 BLOCK_WORDS = 2_000_000
+PLACES = 1 << 21
 
-_FACTORS = [np.uint64(pow(_BASE, 5 * k + 3, 1 << 64)) for k in range(max(map(len, MASKS)))]
+_FACTORS = [np.uint64(pow(_BASE, 5 * k + 3, 1 << 64)) for k in range(SPAN)]
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -44,11 +60,14 @@ class SeedIndex:
         self.items = items
         self.words, self.first = word_hashes(texts)
         self.masks = []
-        for mask in MASKS:
+        sizes = np.minimum(np.diff(self.first), SPAN)
+        present = np.unique(sizes[sizes > 0]).tolist()
+        for mask in sorted({mask for size in present for mask in MASKS[size]}):
             seeds = _seeds(self.words, mask)
             place = np.arange(len(seeds))
             item = np.searchsorted(self.first, place, "right") - 1
             inside = place + len(mask) <= self.first[item + 1]
+            inside &= np.isin(sizes[item], [size for size in present if mask in MASKS[size]])
             order = np.argsort(seeds[inside], kind="stable")
             seeds, place = seeds[inside][order], place[inside][order]
             bits = np.zeros(1 << 22, bool)
@@ -73,16 +92,24 @@ class SeedIndex:
         text = np.searchsorted(first, hits[:, 0], "right") - 1
         item = np.searchsorted(self.first, hits[:, 1], "right") - 1
         shift = hits[:, 0] - hits[:, 1]
-        for t, i, s in np.unique(np.stack([text, item, shift], 1), axis=0).tolist():
-            lo = max(self.first[i], first[t] - s)
-            hi = min(self.first[i + 1], first[t + 1] - s)
-            span = min(SPAN, self.first[i + 1] - self.first[i])
-            if hi - lo < span:
-                continue
-            equal = np.concatenate([[0], np.cumsum(self.words[lo:hi] == words[lo + s : hi + s])])
-            stretch = equal[span:] - equal[:-span]
-            if stretch.max() >= EQUAL * span:
-                yield t, i, int(equal[-1]), int(hi - lo)
+        text, item, shift = np.unique(np.stack([text, item, shift], 1), axis=0).T
+        lo = np.maximum(self.first[item], first[text] - shift)
+        size = np.minimum(self.first[item + 1], first[text + 1] - shift) - lo
+        span = np.minimum(SPAN, self.first[item + 1] - self.first[item])
+        fits = size >= span
+        text, item, shift, lo, size, span = (x[fits] for x in (text, item, shift, lo, size, span))
+        block = np.cumsum(size) // PLACES
+        for cut in np.split(np.arange(len(size)), np.flatnonzero(np.diff(block)) + 1):
+            at = np.concatenate([[0], np.cumsum(size[cut])]).astype(np.int64)
+            own = np.repeat(cut, size[cut])
+            place = np.arange(at[-1]) - np.repeat(at[:-1], size[cut])
+            word = place + lo[own]
+            equal = np.concatenate([[0], np.cumsum(self.words[word] == words[word + shift[own]])])
+            begin = np.flatnonzero(place + span[own] <= size[own])
+            stretch = equal[begin + span[own[begin]]] - equal[begin]
+            found = np.unique(own[begin[stretch >= EQUAL * span[own[begin]]]])
+            total = (equal[at[1:]] - equal[at[:-1]]).astype(np.int64)[found - cut[0]] if len(found) else found
+            yield from zip(text[found].tolist(), item[found].tolist(), total.tolist(), size[found].tolist())
 
 
 def seed_indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
@@ -102,7 +129,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. A document quotes
     an item if, side by side, at least ``EQUAL`` of some ``SPAN`` words in a row are equal (of
-    all words, for shorter items; items shorter than the shortest seed can't be found).
+    all words, for shorter items, so that an item of one word is quoted wherever that word stands).
     Returns ``doc_id``, ``item_id``, ``equal_words`` and ``aligned_words``. Null and empty texts quote
     nothing. The benchmark goes to the tasks in blocks, each held against all documents.
     """

@@ -1,11 +1,13 @@
 """Text operators against plain or exhaustive versions, on small texts made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candela.llm import (
@@ -20,6 +22,7 @@ from candela.llm import (
     transcripts,
     vectors,
 )
+from candela.llm.words import word_hashes
 
 ODD = [None, "", "  \n\t ", "one", "One", "a b c", "x" * 3000, "é ü 日本", "same words again and again " * 40]
 
@@ -135,6 +138,19 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert contamination.find_contamination(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", range(1, 14))
+def test_benchmark_items_are_found_wherever_words_are_replaced(size):
+    item = [f"word{k}" for k in range(size)]
+    index = contamination.SeedIndex(np.array([7]), pa.array([" ".join(item)]))
+    most, texts = size // 4, []
+    for places in itertools.combinations(range(size), most):
+        texts.append(" ".join(["before", *("other" if k in places else w for k, w in enumerate(item)), "after"]))
+    found = list(index.overlaps(*word_hashes(pa.array(texts))))
+    assert found == [(t, 0, size - most, size) for t in range(len(texts))]
+    texts = [" ".join(["other"] * (most + 1) + item[most + 1 :])]
+    assert not list(index.overlaps(*word_hashes(pa.array(texts))))
+
+
 def test_quality_model_tells_shouting_from_prose(spark):
     texts = [t if i % 2 else t.upper().replace(" ", "!! ") for i, t in enumerate(made_up(200, 3))] + ODD
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
