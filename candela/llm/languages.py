@@ -2,8 +2,9 @@
 
 Runs of one to three characters are hashed and weighted by term frequency and inverse document
 frequency. The weights follow the regularised leader with an elastic-net penalty, which leaves
-most of them at exactly zero. A temperature, fitted on rows that the weights haven't seen, makes the
-probabilities honest.
+most of them at exactly zero. Every language is learned from as many texts as the others, if it has
+them, so that a rare one isn't lost in a sample. The languages' true shares come in afterwards, with a
+temperature fitted on rows that the weights haven't seen, which makes the probabilities honest.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from candela.llm.folds import in_fold
 from candela.llm.words import slices
 from candela.sources.landed import landed_table
 
 SAMPLE = 6000
+LEAST = 50
 BITS = 16
 ROUNDS = 3
 UNKNOWN = "und"
@@ -78,12 +81,16 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def temperature(margins: np.ndarray, target: np.ndarray) -> float:
-    """The divisor of the margins that makes the true classes likeliest."""
+def temperature(margins: np.ndarray, target: np.ndarray, prior: np.ndarray) -> float:
+    """The divisor of the margins that makes the true classes likeliest.
+
+    ``prior`` has by class the log of how much more common it is than in the rows.
+    """
     if not len(target):
         return 1.0
     grid = np.exp(np.linspace(-3, 3, 121))
-    loss = [-np.log(softmax(margins / t)[np.arange(len(target)), target] + 1e-12).mean() for t in grid]
+    row, weight = np.arange(len(target)), np.exp(prior - prior.max())[target]
+    loss = [-(weight * np.log(softmax(margins / t + prior)[row, target] + 1e-12)).sum() for t in grid]
     return float(grid[int(np.argmin(loss))])
 
 
@@ -114,18 +121,34 @@ def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return out, count
 
 
+def _sample(training: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Equally many texts of each language, or all where there are fewer, and the number of texts by language.
+
+    A first draw by hash leaves few more texts than are needed; only those are ranked.
+    """
+    counts = dict(training.groupBy("lang").count().collect())
+    quota = max(LEAST, SAMPLE // max(len(counts), 1))
+    rates = [(lang, min(1.0, (1.2 * quota + 50) / n)) for lang, n in counts.items()]
+    rates = training.sparkSession.createDataFrame(rates, "lang string, rate double")
+    draw = F.xxhash64("doc_id", "text")
+    drawn = training.select("lang", "text", draw.alias("draw")).join(F.broadcast(rates), "lang")
+    drawn = drawn.where(F.pmod("draw", F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return drawn.withColumn("rank", rank).where(F.col("rank") <= quota).select("lang", "text", "rank"), counts
+
+
 def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
     """The language of each text of ``docs``, by the values of ``lang`` in ``training``.
 
     ``docs`` has ``doc_id`` and ``text``, ``training`` also ``lang``; rows without text or language teach
-    nothing. Document frequencies count all training texts, weights are fitted to at most
-    ``SAMPLE`` of them. Returns ``doc_id``, ``lang_pred`` and ``score``, its probability. Texts
+    nothing. Document frequencies and the languages' shares count all training texts, weights are fitted to
+    about ``SAMPLE`` of them, at least ``LEAST`` of each language that has so many. Returns ``doc_id``, ``lang_pred`` and ``score``, its probability. Texts
     that are null or have no letter get ``und`` with score 0.
     """
     training = training.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     seen, count = _document_frequencies(training)
     rarity = np.log((count + 1) / (seen + 1)) + 0.1
-    chosen = F.broadcast(training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    sample, counts = _sample(training)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 19):
@@ -134,28 +157,30 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("lang"),
+                    batch.column("rank"),
                     pa.array([k for k, _ in own], pa.list_(pa.int32())),
                     pa.array([n / n.sum() for _, n in own], pa.list_(pa.float64())),
                 ],
-                ["lang", "grams", "share"],
+                ["lang", "rank", "grams", "share"],
             )
 
-    table = training.join(chosen, "doc_id").select("lang", "text").mapInArrow(
-        measure, "lang string, grams array<int>, share array<double>"
+    table = sample.mapInArrow(
+        measure, "lang string, rank int, grams array<int>, share array<double>"
     ).toArrow().combine_chunks()
     spoken = table.column("lang").to_pylist()
     names = sorted(set(spoken))
-    weights, heat = np.zeros((1 << BITS, max(len(names), 1))), 1.0
+    weights, heat, prior = np.zeros((1 << BITS, max(len(names), 1))), 1.0, np.zeros(max(len(names), 1))
     if names:
         grams, share = table.column("grams").combine_chunks(), table.column("share").combine_chunks()
         at, grams, share = np.append(0, np.cumsum(grams.value_lengths())), grams.flatten().to_numpy(), share.flatten().to_numpy()
         value = 10 * share * rarity[grams]
         rows = [(grams[i:j], value[i:j]) for i, j in zip(at, at[1:])]
         target = np.array([names.index(s) for s in spoken])
-        apart = np.arange(len(rows)) % 5 == 0
+        prior = np.log([counts[name] for name in names]) - np.log(np.bincount(target))
+        apart = table.column("rank").to_numpy() % 5 == 0
         weights = follow_the_leader([r for r, a in zip(rows, apart) if not a], target[~apart], len(names))
         margins = np.array([v @ weights[k] for (k, v), a in zip(rows, apart) if a]).reshape(-1, len(names))
-        heat = temperature(margins, target[apart])
+        heat = temperature(margins, target[apart], prior)
     table = (10 * rarity[:, None] * weights / heat).astype(np.float32).T.copy()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +190,7 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
             margins = np.stack(
                 [sum(np.add.reduceat(own[g], at[:-1], dtype=np.float64) for g in grams) for own in table], 1
             ) / (3 * np.diff(at))[:, None]
-            chance = softmax(margins)
+            chance = softmax(margins + prior)
             best = chance.argmax(1)
             clear = [bool(names and _LETTER.search(t)) for t in texts]
             yield pa.RecordBatch.from_arrays(

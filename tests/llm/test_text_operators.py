@@ -180,6 +180,19 @@ def test_languages_and_texts_without_letters(spark):
     assert out == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE", 200)
+    rng = random.Random(13)
+    make = {"aa": "etaoin", "bb": "qzxjkv", "cc": "дежзик"}
+    kinds = ["aa", "bb"] * 5000 + ["cc"] * 10
+    rows = [(i, "".join(rng.choices(make[k] + " ", k=60)), k) for i, k in enumerate(kinds)]
+    training = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    asked = [(i, "".join(rng.choices(make[k] + " ", k=60)), k) for i, k in enumerate(["aa", "bb", "cc"] * 20)]
+    docs = spark.createDataFrame(asked, "doc_id long, text string, lang string")
+    out = {r.doc_id: r.lang_pred for r in languages.identify_languages(docs, training).collect()}
+    assert out == {i: k for i, _, k in asked}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
