@@ -4,7 +4,8 @@ Pieces carry log-probabilities. A spelling is a path through the lattice of piec
 at each byte. Short strings (words) are solved many at a time, step by step over their
 bytes. Long strings are cut into blocks at fixed places: for each number of bytes by which a
 piece may reach into the block, and out of it, the block's best score forms a transfer matrix, and
-such matrices combine associatively under maximum and plus.
+such matrices combine associatively under maximum and plus. With sums of probabilities in place of the
+maximum, they give the total score of all spellings.
 """
 
 from __future__ import annotations
@@ -161,12 +162,14 @@ def _blocks(vocabulary: Vocabulary, data: np.ndarray, ahead: int) -> tuple[np.nd
     return match.reshape(-1, blocks, BLOCK).transpose(1, 2, 0), blocks
 
 
-def _forward(vocabulary: Vocabulary, match: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """Fill ``reach`` (block, entry, byte): the best score from an entry to each byte and beyond the end."""
+def _forward(
+    vocabulary: Vocabulary, match: np.ndarray, reach: np.ndarray, join: np.ufunc = np.maximum
+) -> np.ndarray:
+    """Fill ``reach`` (block, entry, byte): the joined score from an entry to each byte and beyond the end."""
     for p in range(BLOCK):
         for size in (1, *vocabulary.tables):
             other = reach[:, :, p] + match[:, p, size][:, None]
-            np.maximum(reach[:, :, p + size], other, out=reach[:, :, p + size])
+            join(reach[:, :, p + size], other, out=reach[:, :, p + size])
     return reach
 
 
@@ -178,6 +181,20 @@ def block_matrices(vocabulary: Vocabulary, match: np.ndarray) -> np.ndarray:
     return _forward(vocabulary, match, reach)[:, :, BLOCK:]
 
 
+def total_score(vocabulary: Vocabulary, chunks: list[tuple[np.ndarray, int]]) -> float:
+    """Total score of all spellings of a long string, given as chunks and the bytes of the next one in each."""
+    width = vocabulary.width
+    state = np.full(width, float(NEVER))
+    state[0] = 0
+    for data, ahead in chunks:
+        match, blocks = _blocks(vocabulary, data, ahead)
+        reach = np.full((blocks, width, BLOCK + width), float(NEVER))
+        reach[:, np.arange(width), np.arange(width)] = 0
+        for matrix in _forward(vocabulary, match, reach, np.logaddexp)[:, :, BLOCK:]:
+            state = np.maximum(np.logaddexp.reduce(state[:, None] + matrix, axis=0), float(NEVER))
+    return float(state[0])
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product: the matrix of two stretches in a row."""
     return np.maximum((a[:, :, None] + b[None, :, :]).max(axis=1), NEVER)

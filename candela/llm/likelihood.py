@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.folds import in_fold
-from candela.llm.lattice import Vocabulary, solve
-from candela.llm.subwords import _gather, load_vocabulary
+from candela.llm.lattice import Vocabulary, solve, total_score
+from candela.llm.subwords import CHUNK, _chunks, _gather, _long_ids, load_vocabulary
 from candela.llm.tables import Stage
 from candela.llm.words import LOWER, hash_ranges, slices, split_words, text_bytes
 from candela.sources.landed import landed_table
@@ -26,26 +26,38 @@ from candela.sources.landed import landed_table
 FREQUENT = 200_000
 HELD = 4_000_000
 LONGEST = 200
+#: Cost of a step over all words, and of a word's own blocks, in bytes that are spelled in blocks.
+STEP, OWN = 20, 750
 END = np.uint64(0x1234567)
 
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words in lower case, each after a space, and where each begins.
-
-    Words over ``LONGEST`` bytes continue as further strings; see :func:`_parts`.
-    """
+    """The words in lower case, each after a space, and where each begins."""
     bounds = np.stack([starts, ends], 1).reshape(-1)
     text, at = _gather(LOWER[data], bounds, np.arange(0, len(bounds), 2))
     text = np.insert(text, at[:-1], 32)
     return text, at + np.arange(len(at))
 
 
-def _parts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word ranges with very long ones in parts, and the number of the word of each part."""
-    count = -(-(ends - starts) // LONGEST)
-    word = np.repeat(np.arange(len(starts)), count)
-    lo = starts[word] + LONGEST * (np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count))
-    return lo, np.minimum(lo + LONGEST, ends[word]), word
+def _long(sizes: np.ndarray) -> np.ndarray:
+    """Which words are better spelled in blocks than step by step with all others.
+
+    There are as many steps as the longest of the other words has bytes, so a few very long words
+    would be slow that way, but not many of similar length.
+    """
+    longest = np.append(np.sort(sizes)[::-1], 0)
+    cost = STEP * longest + np.append(0, np.cumsum(longest[:-1] + OWN))
+    return sizes > max(LONGEST, longest[np.argmin(cost)])
+
+
+def word_scores(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log-probability of each word, the total over all of its spellings."""
+    long, out = _long(ends - starts), np.zeros(len(starts))
+    out[~long] = solve(vocabulary, *_spelled(data, starts[~long], ends[~long]), total=True)[0]
+    for k in np.flatnonzero(long):
+        word = np.append(np.uint8(32), LOWER[data[starts[k] : ends[k]]])
+        out[k] = total_score(vocabulary, _chunks(word, CHUNK, vocabulary.width))
+    return out
 
 
 def _add(total: tuple[np.ndarray, ...], keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +93,17 @@ def learn_pieces(texts: DataFrame, vocabulary: Vocabulary) -> tuple[Vocabulary,
         total = np.zeros(len(vocabulary.size_of), np.int64)
         for batch in slices(batches, "text"):
             data, at = text_bytes(batch.column("text"))
-            starts, ends, _ = _parts(*split_words(data, at)[:2])
+            starts, ends, _ = split_words(data, at)
             _, first, count = np.unique(hash_ranges(data, starts, ends), return_index=True, return_counts=True)
-            text, text_at = _spelled(data, starts[first], ends[first])
+            starts, ends = starts[first], ends[first]
+            long = _long(ends - starts)
+            for k in np.flatnonzero(long):
+                ids = _long_ids(vocabulary, np.append(np.uint8(32), LOWER[data[starts[k] : ends[k]]]))
+                total += count[k] * np.bincount(ids, minlength=len(total))
+            text, text_at = _spelled(data, starts[~long], ends[~long])
             pieces = np.flatnonzero(solve(vocabulary, text, text_at, total=False)[1])
             ids = vocabulary.ids(text, pieces, np.diff(np.append(pieces, len(text))))
-            weight = count[np.searchsorted(text_at, pieces, "right") - 1]
+            weight = count[~long][np.searchsorted(text_at, pieces, "right") - 1]
             total += np.bincount(ids, weight, len(total)).astype(np.int64)
             total[-1] += len(batch)
         full = np.flatnonzero(total)
@@ -129,8 +146,7 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: Vocabulary) ->
             starts, ends, first = split_words(data, at)
             words = hash_ranges(data, starts, ends)
             kind, one, which = np.unique(words, return_index=True, return_inverse=True)
-            lo, hi, part = _parts(starts[one], ends[one])
-            spelled = np.bincount(part, solve(pieces, *_spelled(data, lo, hi), total=True)[0], len(kind))
+            spelled = word_scores(pieces, data, starts[one], ends[one])
             kind = np.append(kind, END).view(np.int64)
             place = np.minimum(np.searchsorted(known, kind), max(len(known) - 1, 0))
             count = np.where(known[place] == kind, seen[place], 0) if len(known) else np.zeros(len(kind), np.int64)

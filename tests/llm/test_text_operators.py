@@ -22,6 +22,7 @@ from candela.llm import (
     transcripts,
     vectors,
 )
+from candela.llm.lattice import Vocabulary, solve
 from candela.llm.words import word_hashes
 
 ODD = [None, "", "  \n\t ", "one", "One", "a b c", "x" * 3000, "é ü 日本", "same words again and again " * 40]
@@ -244,6 +245,28 @@ def test_word_model_beside_the_lattice(spark, vocabulary, monkeypatch):
         assert out[i].score < 0
 
 
+def test_long_words_count_all_their_spellings(spark):
+    rng = random.Random(14)
+    spelled = sorted({"".join(rng.choices("abé", k=rng.randint(1, 5))) for _ in range(60)} | {" a", " ab", " é"})
+    pieces = {p.encode(): (i, -rng.uniform(2, 6)) for i, p in enumerate(spelled)}
+    small = Vocabulary(pieces, np.arange(256) + len(pieces))
+    texts = ["".join(rng.choices("abé", k=k)) for k in (3, 150, 199, 333, 900, 50_000)]
+    docs = documents(spark, texts)
+    learned, end = likelihood.learn_pieces(docs, small)
+    seen = np.ones(len(small.size_of))
+    seen[-1] += len(texts)
+    for text in texts:
+        data = np.frombuffer((" " + text).encode(), np.uint8)
+        starts = np.flatnonzero(solve(small, data, np.array([0, len(data)]), total=False)[1])
+        np.add.at(seen, small.ids(data, starts, np.diff(np.append(starts, len(data)))), 1)
+    assert end == pytest.approx(np.log(seen[-1] / seen.sum()), abs=1e-3)
+    out = {r.doc_id: r.score for r in likelihood.score_texts(docs, docs, small).collect()}
+    for i, text in enumerate(texts):
+        data = np.frombuffer((" " + text).encode(), np.uint8)
+        total = solve(learned, data, np.array([0, len(data)]), total=True)[0][0]
+        assert out[i] == pytest.approx((total + end) / np.log(10), rel=1e-6)
+
+
 def test_near_vectors_equal_exhaustive_comparison(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 8))
