@@ -223,7 +223,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def document_subwords(spark: SparkSession, root: str) -> DataFrame:
-    """Number and digest of each document's ids, and a digest of the text that they decode to."""
+    """Each document's ids and the text that they decode to, with the number of ids and digests of both."""
     vocabulary = load_vocabulary()
     encoded = encode(landed_table(spark, root, "documents"), vocabulary)
 
@@ -234,17 +234,22 @@ def document_subwords(spark: SparkSession, root: str) -> DataFrame:
             lists = batch.column("ids")
             at, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
             own = [ids[i:j] for i, j in zip(at, at[1:])]
+            decoded = [vocabulary.decode(x)[1:] for x in own]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    lists,
+                    pa.array([x.decode(errors="replace") for x in decoded], pa.string()),
                     pa.array(np.diff(at).astype(np.int64)),
                     pa.array([hashlib.sha256(x.astype("<i4").tobytes()).hexdigest() for x in own]),
-                    pa.array([hashlib.sha256(vocabulary.decode(x)[1:]).hexdigest() for x in own]),
+                    pa.array([hashlib.sha256(x).hexdigest() for x in decoded]),
                 ],
-                ["doc_id", "n_ids", "ids_sha256", "decoded_sha256"],
+                ["doc_id", "ids", "text", "n_ids", "ids_sha256", "decoded_sha256"],
             )
 
-    return encoded.mapInArrow(digest, "doc_id long, n_ids long, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(
+        digest, "doc_id long, ids array<int>, text string, n_ids long, ids_sha256 string, decoded_sha256 string"
+    )
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -225,6 +225,16 @@ def test_subwords_are_best_spellings_and_decode_exactly(spark, vocabulary):
     assert {r.doc_id: r.text for r in decoded.collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_documents_come_with_their_ids_and_decoded_texts(spark, vocabulary, tmp_path):
+    docs = documents(spark, ODD + made_up(5))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {r.doc_id: r.ids for r in subwords.encode(docs, vocabulary).collect()}
+    out = subwords.document_subwords(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.ids for r in out} == want
+    assert {r.doc_id: r.text for r in out} == {r.doc_id: r.text or "" for r in docs.collect()}
+    assert all(r.n_ids == len(r.ids) for r in out)
+
+
 def test_word_model_beside_the_lattice(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT", 50)
     texts = made_up(40, 11) + ODD
