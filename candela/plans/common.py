@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from candela.operators.current import bars as valid_bar_set
 from candela.sources.landed import landed_table
 
-# Defaults of the scheduled report jobs: the last two full years of history,
-# the benchmark ticker for single-ticker views, and the core watchlist.
+# The dates of the SQL restatements of the report jobs, the benchmark ticker for
+# single-ticker views, and the core watchlist.
 REPORT_FROM = "2023-01-01"
 REPORT_TO = "2024-12-31"
 SLICE_TICKER = "ZQIX"

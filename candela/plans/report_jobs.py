@@ -12,8 +12,6 @@ from candela.operators.reshape import list_members, select_universe as semi_join
 from candela.operators.reshape import trailing_window
 from candela.plans.common import (
     CORE_LIST,
-    REPORT_FROM,
-    REPORT_TO,
     SLICE_TICKER,
     UNIVERSE_DAY,
     bars,
@@ -38,7 +36,7 @@ def metrics_for_range(spark: SparkSession, root: str, lo: str, hi: str, keep=Non
 
 
 def ticker_report(
-    spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO
+    spark: SparkSession, root: str, lo: str, hi: str
 ) -> DataFrame:
     metrics = metrics_for_range(spark, root, lo, hi, keep={"Raw_Volume": F.col("Volume")})
     return report.ticker_report(metrics, lo, hi)
@@ -47,21 +45,21 @@ def ticker_report(
 def slice_bars(
     spark: SparkSession,
     root: str,
+    lo: str,
+    hi: str,
     ticker: str = SLICE_TICKER,
-    lo: str = REPORT_FROM,
-    hi: str = REPORT_TO,
 ) -> DataFrame:
     return report.slice_bars(metrics_for_range(spark, root, lo, hi), ticker, lo, hi)
 
 
 def indicator_series(
-    spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO
+    spark: SparkSession, root: str, lo: str, hi: str
 ) -> DataFrame:
     return report.indicator_series(metrics_for_range(spark, root, lo, hi), lo, hi)
 
 
 def volume_series(
-    spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO
+    spark: SparkSession, root: str, lo: str, hi: str
 ) -> DataFrame:
     return report.volume_series(bars(spark, root), lo, hi)
 
@@ -78,15 +76,15 @@ def date_bounds(spark: SparkSession, root: str) -> DataFrame:
     return report.date_bounds(bars(spark, root))
 
 
-def top_gainers(spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO):
+def top_gainers(spark: SparkSession, root: str, lo: str, hi: str):
     return report.top_gainers(bars(spark, root), lo, hi)
 
 
-def top_losers(spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO):
+def top_losers(spark: SparkSession, root: str, lo: str, hi: str):
     return report.top_losers(bars(spark, root), lo, hi)
 
 
-def top_volume_days(spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO):
+def top_volume_days(spark: SparkSession, root: str, lo: str, hi: str):
     return report.top_volume_days(bars(spark, root), lo, hi)
 
 
@@ -94,11 +92,11 @@ def intraday_change(spark: SparkSession, root: str) -> DataFrame:
     return report.intraday_change(bars(spark, root))
 
 
-def trend_fit(spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO):
+def trend_fit(spark: SparkSession, root: str, lo: str, hi: str):
     return stats.trend_fit(bars(spark, root).where(report.in_range(lo, hi)))
 
 
-def trend_line(spark: SparkSession, root: str, lo: str = REPORT_FROM, hi: str = REPORT_TO):
+def trend_line(spark: SparkSession, root: str, lo: str, hi: str):
     return stats.trend_line(bars(spark, root).where(report.in_range(lo, hi)))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from candela.operators import indicators as ind
 from candela.plans import feed_jobs, report_jobs
-from candela.plans.common import bars
+from candela.plans.common import REPORT_FROM, REPORT_TO, bars
 from frames import data_dir
 
 
@@ -39,12 +39,12 @@ def test_validation_reaches_the_scan(spark, root):
 
 
 def test_single_ticker_slice_filters_in_the_scan(spark, root):
-    plan = plan_of(report_jobs.slice_bars(spark, root, ticker="ZQIX"))
+    plan = plan_of(report_jobs.slice_bars(spark, root, REPORT_FROM, REPORT_TO, ticker="ZQIX"))
     assert "EqualTo(Ticker,ZQIX)" in plan
 
 
 def test_projection_prunes_columns(spark, root):
-    plan = plan_of(report_jobs.volume_series(spark, root))
+    plan = plan_of(report_jobs.volume_series(spark, root, REPORT_FROM, REPORT_TO))
     schema = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
     assert "fetched_at" in schema  # the version choice orders by delivery time
     assert "batch_id" not in schema  # ... but the bar set does not carry the delivery
@@ -64,3 +64,22 @@ def test_profile_prints_timestamps_in_utc_whatever_the_session_zone(spark, root)
     utc = {r.column_name: r for r in feed_jobs.table_profile(spark, root).collect()}
     assert row["fetched_at"].max_text == utc["fetched_at"].max_text
     assert row["Date"].min_text == utc["Date"].min_text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        report_jobs.ticker_report,
+        report_jobs.slice_bars,
+        report_jobs.indicator_series,
+        report_jobs.volume_series,
+        report_jobs.top_gainers,
+        report_jobs.top_losers,
+        report_jobs.top_volume_days,
+        report_jobs.trend_fit,
+        report_jobs.trend_line,
+    ],
+)
+def test_reports_leave_out_no_bars_unasked(spark, root, job):
+    with pytest.raises(TypeError, match="'lo' and 'hi'"):
+        job(spark, root)
