@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.session import delete, work_dir
@@ -35,6 +35,18 @@ class Stage:
             delete(self.spark, self.paths.pop(name))
 
 
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file to the shared folder, have Spark copy it to every executor and return its name for ``SparkFiles``."""
+    path = f"{work_dir(spark, name)}.bin"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    stream.write(content)
+    stream.close()
+    spark.sparkContext.addFile(path)
+    return path.rsplit("/", 1)[1]
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of all rows of one key each, from batches sorted by ``key``.
 
@@ -56,6 +68,30 @@ def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         yield pa.concat_tables(held)
 
 
+def placed(rows: DataFrame, group: list[str], order: list[str], stage: Stage, name: str) -> DataFrame:
+    """``rows`` with ``place``, each row's number from 0 on in ``order`` within its ``group``, and the group's ``total``.
+
+    The rows are dealt out by range, so that a group of any size is numbered by many tasks. Only the number of
+    rows that each partition holds of each group is added up in order. Group columns must not be null.
+    """
+    keys = [*group, *order]
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The ids count a partition's rows from a multiple of 2^33 on.
+    rows = stage.keep(rows.withColumn("_row", F.monotonically_increasing_id()), name)
+    rows = rows.withColumn("_part", F.shiftright("_row", 33))
+    runs = rows.groupBy("_part", *group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    own = Window.partitionBy(*group)
+    earlier = own.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        "_part",
+        *group,
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(own).alias("total"),
+    )
+    out = rows.join(runs, ["_part", *group]).withColumn("place", F.col("_row") + F.col("_shift"))
+    return out.drop("_row", "_part", "_shift")
+
+
 def components(edges: DataFrame, stage: Stage) -> DataFrame:
     """Connected components: ``id`` and ``component_id``, the smallest id that it reaches.
 

@@ -58,9 +58,11 @@ def slices(
             i = j
 
 
-def split_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of the first word of each text."""
-    word = ~BLANK[data]
+def split_words(
+    data: np.ndarray, at: np.ndarray, blank: np.ndarray = BLANK
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of the first word of each text; ``blank`` bytes part words."""
+    word = ~blank[data]
     begin, last = word.copy(), word.copy()
     begin[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
