@@ -28,6 +28,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.session import materialize
+
+# Rows that one task sorts and fills at a time.
+SEGMENT_ROWS = 1_000_000
+
 
 def _last_non_null(column: str, order: Column) -> Column:
     """Aggregate: the value of ``column`` on the greatest ``order`` where it is set."""
@@ -134,24 +139,34 @@ def ffill_by_ticker(
     order: list[str],
     ticker: str = "Ticker",
     date: str = "Date",
+    segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Fill within each ticker text, ordered by date (NULL first), then ``order``.
 
-    Segments: the calendar month of the date, the date, then the first
-    column of ``order`` (for landed files, the file), so a ticker delivered many
-    times over never lands in one task whole.
+    A ticker of up to ``segment_rows`` rows is filled by one window. The rows of larger ones are dealt out by range into
+    segments of about that size, which are written once so that they stay as they are, and filled as a scan over
+    one summary per segment. So a ticker that holds a third of all rows is filled by many tasks.
     """
-    return forward_fill(
-        df,
-        columns,
-        order=order,
-        levels=[
-            ("_month", F.trunc(F.col(date), "month")),
-            ("_day", F.col(date)),
-            ("_first", F.col(order[0])),
-        ],
-        partition=[ticker],
+    keys = [date, *order]
+    upto = Window.partitionBy(ticker).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({c: F.last(c, ignorenulls=True).over(upto) for c in columns})
+
+    large = df.groupBy(ticker).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > segment_rows)
+    large = materialize(large)
+    total = large.agg(F.sum("_rows")).first()[0]
+    if not total:
+        return whole(df)
+    marked = _join_null_safe(df, large, [ticker])
+    segmented = materialize(
+        marked.where(F.col("_rows").isNotNull())
+        .select(*df.columns)
+        .repartitionByRange(-(-total // segment_rows), ticker, *keys)
+        .withColumn("_segment", F.spark_partition_id())
     )
+    split = forward_fill(segmented, columns, keys, [("_segment", F.col("_segment"))], [ticker]).select(*df.columns)
+    return whole(marked.where(F.col("_rows").isNull()).select(*df.columns)).unionByName(split)
 
 
 def ffill_in_file_order(

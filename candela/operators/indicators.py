@@ -28,7 +28,8 @@ Definitions (as in the original pipeline, not the textbook ones):
   zero or NULL deviation. No risk-free rate, no annualising.
 
 Divisions use ``try_divide`` or an explicit zero guard, so the operators run
-unchanged with ANSI mode on.
+unchanged with ANSI mode on. A close may be infinite: changes and averages then are too, while ratios and
+deviations that have no finite value are NULL. No indicator is ever NaN.
 """
 
 from __future__ import annotations
@@ -50,9 +51,19 @@ def last_rows(n: int, ticker: str = "Ticker") -> WindowSpec:
     return ticker_window(ticker).rowsBetween(-(n - 1), Window.currentRow)
 
 
+def finite(value: Column) -> Column:
+    """The value, or NULL if it is infinite or NaN."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _defined(value: Column) -> Column:
+    """The value, or NULL if it is NaN, as the difference of two infinite closes is."""
+    return F.when(~F.isnan(value), value)
+
+
 def _ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL."""
-    return F.when(den != 0, num / den)
+    """num / den, NULL when den is 0 or NULL or the result isn't finite."""
+    return F.when(den != 0, finite(num / den))
 
 
 def moving_average(df: DataFrame, n: int = 20, out: str = "moving_average") -> DataFrame:
@@ -62,7 +73,7 @@ def moving_average(df: DataFrame, n: int = 20, out: str = "moving_average") -> D
 def rolling_volatility(df: DataFrame, n: int = 5, out: str = "volatility") -> DataFrame:
     if n < 2:
         raise ValueError("a sample deviation needs a frame of at least two rows")
-    return df.withColumn(out, F.stddev_samp("Close").over(last_rows(n)))
+    return df.withColumn(out, _defined(F.stddev_samp("Close").over(last_rows(n))))
 
 
 def with_changes(df: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ def with_changes(df: DataFrame) -> DataFrame:
         df.withColumn("_prev_close", prev)
         .withColumns(
             {
-                "Change": F.col("Close") - F.col("_prev_close"),
+                "Change": _defined(F.col("Close") - F.col("_prev_close")),
                 "Daily_Return": _ratio(
                     F.col("Close") - F.col("_prev_close"), F.col("_prev_close")
                 ),
@@ -127,7 +138,7 @@ def clean_indicators(df: DataFrame) -> DataFrame:
     """Add MA_5 and Volatility (5-row sample deviation of closes)."""
     frame = last_rows(5)
     return df.withColumns(
-        {"MA_5": F.avg("Close").over(frame), "Volatility": F.stddev_samp("Close").over(frame)}
+        {"MA_5": F.avg("Close").over(frame), "Volatility": _defined(F.stddev_samp("Close").over(frame))}
     )
 
 

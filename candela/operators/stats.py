@@ -2,83 +2,85 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GRID_PARTS = 32
+# Tickers in one block of the correlation matrix.
+BLOCK = 256
+_PAIRS = "Ticker_A string, Ticker_B string, N long, Correlation double"
+
+
+def _aligned(series: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Closes by ticker and day less the ticker's mean, where there is a bar, and where its close is infinite."""
+    closes, traded, infinite = (np.zeros((len(series), len(days))) for _ in range(3))
+    for k, (own, values) in enumerate(zip(series["days"], series["closes"])):
+        at, values = np.searchsorted(days, own), np.asarray(values, float)
+        good = np.isfinite(values)
+        traded[k, at], infinite[k, at[~good]] = 1, 1
+        closes[k, at[good]] = values[good] - (values[good].mean() if good.any() else 0)
+    return closes, traded, infinite
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """Correlation of two series, NaN if one is constant."""
+    if x.min() == x.max() or y.min() == y.max():
+        return np.nan
+    x, y = x - x.mean(), y - y.mean()
+    return float(np.clip(x @ y / np.sqrt((x @ x) * (y @ y)), -1, 1))
+
+
+def correlate_block(series: pd.DataFrame) -> pd.DataFrame:
+    """One block of the matrix: each ticker of block ``left`` with each of block ``right``, in both orders.
+
+    Sums over the days that two tickers share are products of whole matrices. Where a series hardly moves on the shared days, these sums
+    cancel out, so such pairs are computed from their closes.
+    """
+    left = series[series["own"] == series["left"]]
+    right = series[series["own"] == series["right"]]
+    if not len(left) or not len(right):
+        return pd.DataFrame(columns=["Ticker_A", "Ticker_B", "N", "Correlation"])
+    days = np.unique(np.concatenate([np.asarray(d) for d in series["days"]]))
+    (x, mx, ix), (y, my, iy) = _aligned(left, days), _aligned(right, days)
+    n = mx @ my.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sx, sy, sxx, syy = x @ my.T, mx @ y.T, (x * x) @ my.T, mx @ (y * y).T
+        vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+        r = np.clip((x @ y.T - sx * sy / n) / np.sqrt(vx * vy), -1, 1)
+    shared = (n >= 2) & (ix @ my.T + mx @ iy.T == 0)
+    r[~shared] = np.nan
+    for i, j in np.argwhere(shared & ~((vx > 1e-6 * sxx) & (vy > 1e-6 * syy))):
+        both = (mx[i] > 0) & (my[j] > 0)
+        r[i, j] = _correlation(x[i, both], y[j, both])
+    a = np.repeat(left["Ticker"].to_numpy(), len(right))
+    b = np.tile(right["Ticker"].to_numpy(), len(left))
+    out = pd.DataFrame({"Ticker_A": a, "Ticker_B": b, "N": n.reshape(-1).astype(np.int64), "Correlation": r.reshape(-1)})
+    if series["left"].iloc[0] == series["right"].iloc[0]:
+        return out
+    return pd.concat([out, out.rename(columns={"Ticker_A": "Ticker_B", "Ticker_B": "Ticker_A"})[out.columns]])
 
 
 def close_correlation(bars: DataFrame, members: DataFrame) -> DataFrame:
-    """Pearson correlation of Close levels for every ordered pair of a list's tickers.
-
-    ``members`` holds distinct ``(list_name, Ticker)`` entries of one list; the
-    scope is those with bars. Pair statistics come from a self-join of the
-    scoped bars on (list, Date) restricted to one triangle (``A <= B``),
-    aggregated per pair with Spark's covariance and deviation aggregates
-    (numerically stable, partial before the shuffle). Each triangle row is
-    mirrored in place by ``explode``. The output is by definition the full
-    pair matrix of the scope, so the scope's pair grid is left-joined with the
-    statistics, and pairs with no common date get N = 0. The grid's right side is
-    dealt into ``GRID_PARTS`` parts, so that one long list is paired by many tasks.
-    Correlation is NULL when N < 2 or either side is constant over the common dates.
+    """Pearson correlation of Close levels for every ordered pair of a list's tickers that have bars.
+
+    ``members`` has the list's distinct tickers. Each ticker's closes are packed into one row, tickers are dealt into blocks of about
+    ``BLOCK``, and each pair of blocks is one task that multiplies matrices of aligned closes. So a ticker is
+    sent once per block, and no row is ever made for a pair and a day. ``N`` counts the days on which both trade. The
+    correlation is NULL when that is under 2, when either side is constant on these days or has an infinite close.
     """
-    scoped = bars.select("Ticker", "Date", "Close").join(members.select("list_name", "Ticker"), "Ticker")
-    a = scoped.select("list_name", F.col("Ticker").alias("Ticker_A"), "Date", F.col("Close").alias("x"))
-    b = scoped.select("list_name", F.col("Ticker").alias("Ticker_B"), "Date", F.col("Close").alias("y"))
-    pairs = (
-        a.join(b, ["list_name", "Date"])
-        .where(F.col("Ticker_A") <= F.col("Ticker_B"))
-        .groupBy("list_name", "Ticker_A", "Ticker_B")
-        .agg(
-            F.count(F.lit(1)).alias("N"),
-            F.covar_samp("x", "y").alias("_cov"),
-            F.stddev_samp("x").alias("_sx"),
-            F.stddev_samp("y").alias("_sy"),
-        )
-        .withColumn(
-            "Correlation",
-            F.when(
-                (F.col("N") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
-                # Clamp the rounding of a perfect linear relation into [-1, 1].
-                F.greatest(
-                    F.lit(-1.0),
-                    F.least(F.lit(1.0), F.col("_cov") / (F.col("_sx") * F.col("_sy"))),
-                ),
-            ),
-        )
-    )
-    forward = F.struct(F.col("Ticker_A").alias("A"), F.col("Ticker_B").alias("B"))
-    backward = F.struct(F.col("Ticker_B").alias("A"), F.col("Ticker_A").alias("B"))
-    both = pairs.select(
-        "list_name",
-        "N",
-        "Correlation",
-        F.explode(
-            F.when(F.col("Ticker_A") == F.col("Ticker_B"), F.array(forward)).otherwise(
-                F.array(forward, backward)
-            )
-        ).alias("_p"),
-    ).select(
-        "list_name",
-        F.col("_p.A").alias("Ticker_A"),
-        F.col("_p.B").alias("Ticker_B"),
-        "N",
-        "Correlation",
-    )
-    scope = pairs.where(F.col("Ticker_A") == F.col("Ticker_B")).select("list_name", "Ticker_A")
-    parts = F.sequence(F.lit(0), F.lit(GRID_PARTS - 1)).cast("array<long>")
-    right = scope.select(
-        "list_name",
-        F.col("Ticker_A").alias("Ticker_B"),
-        F.pmod(F.xxhash64("Ticker_A"), F.lit(GRID_PARTS)).cast("long").alias("_part"),
-    )
-    grid = scope.withColumn("_part", F.explode(parts)).join(right, ["list_name", "_part"])
-    return grid.join(both, ["list_name", "Ticker_A", "Ticker_B"], "left").select(
-        "Ticker_A",
-        "Ticker_B",
-        F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("N"),
-        "Correlation",
+    blocks = max(1, -(-members.count() // BLOCK))
+    day = F.struct(F.unix_date("Date").alias("day"), "Close")
+    own = F.pmod(F.xxhash64("Ticker"), F.lit(blocks)).cast("int")
+    series = (
+        bars.join(members.select("Ticker"), "Ticker", "left_semi")
+        .groupBy("Ticker")
+        .agg(F.sort_array(F.collect_list(day)).alias("bars"))
+        .select("Ticker", own.alias("own"), F.col("bars.day").alias("days"), F.col("bars.Close").alias("closes"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")})
     )
+    return series.groupBy("left", "right").applyInPandas(correlate_block, _PAIRS)
 
 
 def _fit_columns(x: str, y: str) -> dict:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import current, report
 from candela.operators.reshape import union_feeds as union_by_name
-from candela.plans.common import KNOWN_AT, feed
+from candela.plans.common import feed
 from candela.schema import FEED_SCHEMA
 from candela.session import work_dir
 from candela.sources.csv_text import parse_csv_lines
@@ -45,7 +45,7 @@ def key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return current.key_conflicts(feed(spark, root))
 
 
-def bars_as_known_at(spark: SparkSession, root: str, instant: str = KNOWN_AT) -> DataFrame:
+def bars_as_known_at(spark: SparkSession, root: str, instant: str) -> DataFrame:
     return current.bars_as_known_at(feed(spark, root), instant)
 
 

@@ -13,12 +13,10 @@ from candela.operators.reshape import trailing_window
 from candela.plans.common import (
     CORE_LIST,
     SLICE_TICKER,
-    UNIVERSE_DAY,
     bars,
     feed,
 )
 from candela.schema import BAR_COLUMNS
-from candela.session import materialize
 from candela.sources.landed import landed_table
 
 
@@ -103,22 +101,15 @@ def trend_line(spark: SparkSession, root: str, lo: str, hi: str):
 def close_correlation(spark: SparkSession, root: str, list_name: str = CORE_LIST) -> DataFrame:
     """Pairwise close correlation over the tickers of one list that have bars."""
     lists = landed_table(spark, root, "ticker_lists")
-    members = lists.where(F.col("list_name") == list_name).select("list_name", "Ticker").distinct()
-    # The list's bars feed both sides of the self-join and the pair grid; they
-    # are written once (list size x trading days) instead of rescanning the feed.
-    scoped = materialize(
-        valid_bar_set(semi_join_members(feed(spark, root), members)).select("Ticker", "Date", "Close")
-    )
-    return stats.close_correlation(scoped, members)
+    members = list_members(lists, list_name)
+    return stats.close_correlation(valid_bar_set(semi_join_members(feed(spark, root), members)), members)
 
 
 def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
     return report.universe_coverage(landed_table(spark, root, "ticker_lists"), bars(spark, root))
 
 
-def select_universe(
-    spark: SparkSession, root: str, list_name: str = CORE_LIST, as_of: str = UNIVERSE_DAY
-) -> DataFrame:
+def select_universe(spark: SparkSession, root: str, as_of: str, list_name: str = CORE_LIST) -> DataFrame:
     """Bars of one list's tickers over the trailing 730 days before ``as_of``."""
     members = list_members(landed_table(spark, root, "ticker_lists"), list_name)
     window = trailing_window("Date", F.lit(as_of).cast("date"))

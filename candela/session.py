@@ -43,6 +43,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_scratch: list[str] = []
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder path for copies that only this session's results read; :func:`remove_scratch` removes it."""
+    _scratch.append(work_dir(spark, name))
+    return _scratch[-1]
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove all intermediate copies that this process has made.
+
+    Results that aren't written yet still read them, so call this once every result of interest is written.
+    """
+    while _scratch:
+        delete(spark, _scratch.pop())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
@@ -51,7 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
     copy survives the loss of executors (unlike a cache or a local checkpoint).
     """
     spark = df.sparkSession
-    path = work_dir(spark, "materialized")
+    path = scratch_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -92,6 +110,8 @@ __all__ = [
     "checkpoint_root",
     "materialize",
     "work_dir",
+    "scratch_dir",
+    "remove_scratch",
     "exists",
     "delete",
     "qualify",

@@ -107,3 +107,15 @@ def test_file_order_fill_with_small_chunks_and_blocks(spark):
     }
     want = brute_fill(rows, key=lambda r: 0, order=lambda r: (r["file_name"], r["line_no"]))
     assert got == want
+
+
+def test_tickers_of_many_rows_are_filled_in_segments(spark):
+    rows = make_rows(7, 300)
+    # One day of one ticker alone has more rows than a segment.
+    rows += [{**r, "line_no": 1000 + i, "Ticker": "AAA", "Date": rows[0]["Date"]} for i, r in enumerate(rows[:80])]
+    order = lambda r: (r["Date"] is not None, str(r["Date"]), r["file_name"], r["line_no"])
+    want = brute_fill(rows, lambda r: r["Ticker"], order)
+    for size in (20, 90, 1000):
+        out = ffill_by_ticker(_df(spark, rows), ["Close"], ["file_name", "line_no"], segment_rows=size).collect()
+        assert len(out) == len(rows)
+        assert all(r.Close == want[r.file_name, r.line_no]["Close"] for r in out)

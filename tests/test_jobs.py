@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from candela.plans import feed_jobs, refresh
 from frames import data_dir
 
@@ -36,3 +38,35 @@ def test_quarantine_and_kept_rows_add_up(spark):
         "ticker",
         "price",
     }
+
+
+@pytest.mark.parametrize("before", [True, False])
+def test_a_rerun_after_a_stop_at_any_layer_gives_the_same_tables(spark, monkeypatch, before):
+    root, layers = data_dir("sf0.001"), ["csv", "staged", "partitioned", "cleaned", "metrics"]
+    want = _rows(refresh.daily_refresh(spark, root, out=tempfile.mkdtemp(prefix="refresh-")))
+    out = tempfile.mkdtemp(prefix="refresh-")
+    writers = {name: getattr(refresh, name) for name in ("write_csv", "write_parquet", "write_partitioned")}
+
+    class Stopped(Exception):
+        pass
+
+    for stop in layers:
+
+        def stopping(df, path, *args, write, **options):
+            if path.endswith(stop) and before:
+                raise Stopped
+            write(df, path, *args, **options)
+            if path.endswith(stop):
+                raise Stopped
+
+        for name, write in writers.items():
+            monkeypatch.setattr(refresh, name, lambda *a, w=write, **b: stopping(*a, write=w, **b))
+        with pytest.raises(Stopped):
+            refresh.daily_refresh(spark, root, out=out)
+        for name, write in writers.items():
+            monkeypatch.setattr(refresh, name, write)
+        if stop in ("csv", "metrics"):
+            assert _rows(refresh.daily_refresh(spark, root, out=out)) == want
+    for layer in layers[1:]:
+        table = spark.read.parquet(f"{out}/{layer}")
+        assert table.count() == table.select("Ticker", "Date").distinct().count() == len(want)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from candela.operators import indicators as ind
-from candela.plans import feed_jobs, report_jobs
+from candela.plans import feed_jobs, indicator_jobs, report_jobs
 from candela.plans.common import REPORT_FROM, REPORT_TO, bars
 from frames import data_dir
 
@@ -83,3 +83,11 @@ def test_profile_prints_timestamps_in_utc_whatever_the_session_zone(spark, root)
 def test_reports_leave_out_no_bars_unasked(spark, root, job):
     with pytest.raises(TypeError, match="'lo' and 'hi'"):
         job(spark, root)
+
+
+@pytest.mark.parametrize(
+    "job", [feed_jobs.bars_as_known_at, report_jobs.select_universe, indicator_jobs.metrics_since]
+)
+def test_jobs_bounded_by_one_day_need_it(spark, root, job):
+    with pytest.raises(TypeError, match="missing 1 required"):
+        job(spark, root)

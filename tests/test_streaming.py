@@ -7,12 +7,14 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import feed_df, ts
 from candela.operators.current import current_bars
 from candela.operators.indicators import financial_metrics
+from candela.plans.store import BarStore
 from candela.streaming.bar_upsert import stream_bar_upsert
-from candela.streaming.metrics import stream_financial_metrics
+from candela.streaming.metrics import bounded_history, stream_financial_metrics
 from candela.streaming.snapshot import stream_ticker_snapshot, ticker_snapshot
 from candela.schema import BAR_COLUMNS
 
@@ -147,3 +149,16 @@ def test_no_delivery_is_lost(spark, feed_rows):
     _land(spark, [added], more)
     os.rename(f"{work}/bar-upsert/checkpoint", f"{work}/bar-upsert/old-checkpoint")
     assert _by_key(stream_bar_upsert(spark, more, work)) == sorted([*want, ("NEW", "2024-06-03", 5.0)])
+
+
+def test_an_old_bar_makes_only_its_own_bucket_read_years(spark):
+    store = BarStore(spark, tempfile.mkdtemp(prefix="store-"), 8, "month")
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=k) for k in range(800)]
+    landed = ts("2024-04-01 21:00:00")
+    rows = [(day, 1.0, 1.0, 1.0, 1.0, 1, t, 1, landed) for day in days for t in ("OLD", "NEW")]
+    store.merge(feed_df(spark, rows), "all")
+    since = spark.createDataFrame([("OLD", days[30]), ("NEW", days[-1])], "Ticker string, _since date")
+    since = store.with_cells(since.withColumn("Date", since._since)).select("Ticker", "_since", "bucket")
+    assert since.select("bucket").distinct().count() == 2
+    first = {r.Ticker: r.first for r in bounded_history(store, since).groupBy("Ticker").agg(F.min("Date").alias("first")).collect()}
+    assert first["OLD"] == days[0] and first["NEW"] > days[-90]
