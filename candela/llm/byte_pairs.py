@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from candela.llm.automaton import Lexicon
 from candela.llm.repeats import _BYTE
 from candela.llm.tables import share_file
-from candela.llm.words import hash_ranges, slices, text_bytes
+from candela.llm.words import hash_ranges, slices, spans, text_bytes
 from candela.sources.landed import landed_table
 
 MODEL = "byte_bpe_50k.json"
@@ -265,12 +265,14 @@ def decode(encoded: DataFrame, merges: Merges) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
-            lists = lists.fill_null([]) if lists.null_count else lists
-            at = lists.offsets.to_numpy()
-            data, ends = merges.decode(lists.values.to_numpy()[at[0] : at[-1]])
-            whole, ends = data.tobytes(), ends[at - at[0]].tolist()
-            texts = [whole[i:j].decode(errors="replace") for i, j in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            batch = batch.set_column(1, "ids", lists.fill_null([])) if lists.null_count else batch
+            for i, j in spans(batch.column("ids").offsets.to_numpy(), 1 << 18):
+                part = batch.slice(i, j - i)
+                at = part.column("ids").offsets.to_numpy()
+                data, ends = merges.decode(part.column("ids").values.to_numpy()[at[0] : at[-1]])
+                whole, ends = data.tobytes(), ends[at - at[0]].tolist()
+                texts = [whole[lo:hi].decode(errors="replace") for lo, hi in zip(ends, ends[1:])]
+                yield part.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(
         run, "doc_id long, ids array<int>, text string"

@@ -50,12 +50,17 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of text, or of one row."""
     for batch in batches:
-        at = text_bytes(batch.column(column))[1]
-        i = 0
-        while i < len(batch):
-            j = max(i + 1, int(np.searchsorted(at, at[i] + limit, "right")) - 1)
+        for i, j in spans(text_bytes(batch.column(column))[1], limit):
             yield batch.slice(i, j - i)
-            i = j
+
+
+def spans(at: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """First and end row of groups of rows that hold at most ``limit`` values, or of one row; ``at`` tells where each row's begin."""
+    i = 0
+    while i < len(at) - 1:
+        j = max(i + 1, int(np.searchsorted(at, at[i] + limit, "right")) - 1)
+        yield i, j
+        i = j
 
 
 def split_words(
