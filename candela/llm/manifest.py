@@ -203,7 +203,7 @@ def tampered_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of the landed ``documents``, checked against copies of which about half have lost their line feeds."""
     halved = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
     given = F.when(halved, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    proof = F.array_join(F.zip_with("before", "after", F.concat), "")
+    proof = F.array_join(F.zip_with("before", "after", lambda left, right: F.concat(left, right)), "")
     return document_manifest(landed_table(spark, root, "documents"), given).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root", "verified"
     )

@@ -156,3 +156,11 @@ def test_manifest_equals_a_plain_tree(spark):
     one = manifest.document_manifest(docs.where("doc_id = 9003")).first()
     assert one.leaf == one.subroot == one.root == one.folded_root and one.before == one.after == []
     assert manifest.document_manifest(docs.limit(0)).count() == 0
+
+
+def test_texts_without_their_line_feeds_are_not_verified(spark, tmp_path):
+    rows = [(i, f"line {i}" + "\n" * (i % 3), None, None, None) for i in range(40)] + [(40, None, None, None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    out = manifest.tampered_manifest(spark, str(tmp_path)).collect()
+    changed = {i for i, t, *_ in rows if t and "\n" in t and zlib.crc32(str(i).encode()) % 2 == 0}
+    assert changed and {r.doc_id for r in out if not r.verified} == changed
