@@ -28,6 +28,9 @@ from candela.sources.landed import landed_table
 
 LENGTH = 400
 SEED = 128
+# Length and seed for cleaning a corpus: fifty words in a row are hardly ever shorter.
+PASSAGE = 200
+PASSAGE_SEED = 64
 GROUP = 4000
 
 _STEP = 1 << 17
@@ -147,34 +150,56 @@ def _agree(a: bytes, b: bytes) -> int:
     return lo
 
 
-def maximal_repeats(bodies: list[bytes], places: list[int], length: int) -> list[tuple[int, int, int, int]]:
-    """Repeats that hold the anchor: repeat number, member, first and end byte in the member.
+def _intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Intervals of sorted strings that share a prefix longer than with their neighbours: its length, first and last string.
 
-    ``places`` has the anchor's offset in each body. Suffixes that begin at the anchor are
-    sorted, and a stack scan over the common prefixes of neighbours closes an interval where they
-    get shorter. An interval counts where its members' left contexts extend it to
-    ``length`` bytes; each member is extended as far left as any other member agrees.
+    ``common`` has the lengths that neighbours share. A stack scan closes an interval where they get shorter.
     """
-    right = [b[p:] for b, p in zip(bodies, places)]
-    left = [b[:p][::-1] for b, p in zip(bodies, places)]
-    order = sorted(range(len(bodies)), key=right.__getitem__)
-    common = [_agree(right[i], right[j]) for i, j in zip(order, order[1:])] + [0]
-    out, stack, number = [], [], 0
-    for i, depth in enumerate(common):
+    stack: list[tuple[int, int]] = []
+    for i, depth in enumerate([*common, -1]):
         begin = i
         while stack and stack[-1][0] > depth:
             reach, begin = stack.pop()
-            members = sorted(order[begin : i + 1], key=left.__getitem__)
-            agree = [0, *(_agree(left[a], left[b]) for a, b in zip(members, members[1:])), 0]
-            found = [
-                (number, m, places[m] - max(agree[k], agree[k + 1]), places[m] + reach)
-                for k, m in enumerate(members)
-                if max(agree[k], agree[k + 1]) + reach >= length
-            ]
-            out += found
-            number += bool(found)
-        if depth and (not stack or stack[-1][0] < depth):
+            yield reach, begin, i
+        if depth >= 0 and (not stack or stack[-1][0] < depth):
             stack.append((depth, begin))
+
+
+def _neighbours(texts: list[bytes], rows: list[int]) -> tuple[list[int], list[int]]:
+    """The rows in the order of their texts, and how much neighbours share."""
+    order = sorted(rows, key=texts.__getitem__)
+    return order, [_agree(texts[i], texts[j]) for i, j in zip(order, order[1:])]
+
+
+def maximal_repeats(
+    bodies: list[bytes], places: list[int], length: int, nested: bool = True
+) -> list[tuple[int, int, int, int]]:
+    """Repeats that hold the anchor: repeat number, member, first and end byte in the member.
+
+    ``places`` has the anchor's offset in each body. The suffixes that begin at the anchor are sorted into intervals by
+    common prefix, and the members of each interval into intervals by what stands before the anchor. The members of an inner interval
+    hold one string; it is a maximal repeat if some of them go on differently on either side.
+
+    Without ``nested``, each member of an interval is only extended as far left as any other one agrees. That covers the same
+    bytes, but the members of one number can hold different strings.
+    """
+    right = [b[p:] for b, p in zip(bodies, places)]
+    left = [b[:p][::-1] for b, p in zip(bodies, places)]
+    order, common = _neighbours(right, list(range(len(bodies))))
+    rank = {m: k for k, m in enumerate(order)}
+    out, number = [], 0
+    for reach, begin, end in _intervals(common):
+        members, agree = _neighbours(left, order[begin : end + 1])
+        if nested:
+            for back, first, last in _intervals(agree):
+                group = members[first : last + 1]
+                ranks = [rank[m] for m in group]
+                if back + reach >= length and min(common[min(ranks) : max(ranks)]) == reach:
+                    out += [(number, m, places[m] - back, places[m] + reach) for m in group]
+                    number += 1
+        else:
+            widest = map(max, [0, *agree], [*agree, 0])
+            out += [(number, m, places[m] - back, places[m] + reach) for m, back in zip(members, widest) if back + reach >= length]
     return out
 
 
@@ -196,7 +221,7 @@ def _scan(length: int, nested: bool):
             copies = np.minimum(group.column("copies").to_numpy(), 2)
             row = np.repeat(np.arange(len(group)), copies)
             bodies, places = group.column("body").to_pylist(), group.column("place").to_pylist()
-            found = maximal_repeats([bodies[i] for i in row], [places[i] for i in row], length)
+            found = maximal_repeats([bodies[i] for i in row], [places[i] for i in row], length, nested)
             found = [(n, int(row[m]), lo, hi) for n, m, lo, hi in found]
             found = sorted(set(found)) if nested else _joined(found)
             if found:
@@ -244,8 +269,8 @@ def repeat_occurrences(
 ) -> DataFrame:
     """Maximal repeats of ``length`` bytes or more, a row for each occurrence.
 
-    ``repeat`` names the repeated string, ``start`` and ``end`` are bytes of document ``doc_id``. A
-    repeat much longer than ``length`` comes as several that overlap, one for each anchor.
+    All rows of one ``repeat`` are the same string, and every place where it stands in the texts has a row. ``start`` and ``end``
+    are bytes of document ``doc_id``. A repeat much longer than ``length`` comes as several that overlap, one for each anchor.
     Without ``nested``, ranges of one block that overlap are joined, which keeps the bytes covered. Takes ``doc_id`` (unique) and
     ``text``; null and short texts have no repeats.
     """
@@ -395,7 +420,7 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts; every document stays.
+    """``docs`` with passages of ``PASSAGE`` bytes that occur again cut out of their texts; every document stays.
 
     A character of which only some bytes are repeated stays too. ``n_chars`` follows the text.
     """
@@ -413,5 +438,5 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
             yield batch.set_column(at, "text", pa.array(new, pa.string())).select(names)
 
     names = docs.columns
-    out = _with_ranges(docs, LENGTH, {}).mapInArrow(cut, docs.schema)
+    out = _with_ranges(docs, PASSAGE, {"seed": PASSAGE_SEED}).mapInArrow(cut, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in names else out
