@@ -9,7 +9,6 @@ temperature fitted on rows that the weights haven't seen, which makes the probab
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ LEAST = 50
 BITS = 16
 ROUNDS = 3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def character_grams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -192,7 +190,7 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
             ) / (3 * np.diff(at))[:, None]
             chance = softmax(margins + prior)
             best = chance.argmax(1)
-            clear = [bool(names and _LETTER.search(t)) for t in texts]
+            clear = [bool(names) and any(map(str.isalpha, t)) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),

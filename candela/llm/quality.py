@@ -124,15 +124,18 @@ def fourier_features(x: np.ndarray, features: int = FEATURES, width: float = WID
 
 
 def isotonic(scores: np.ndarray, good: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-decreasing fit to shares of good rows at ascending scores, by pooling violators."""
+    """The rising fit to smoothed shares of good rows at ascending scores, by pooling violators."""
+
+    def chance(block: list[float]) -> float:
+        return (block[1] + 0.5) / (block[2] + 1)
+
     blocks: list[list[float]] = []
     for s, g, n in zip(scores, good, count):
         blocks.append([s * n, g, n])
-        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
+        while len(blocks) > 1 and chance(blocks[-2]) >= chance(blocks[-1]):
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
-    s, g, n = np.array(blocks).T
-    return s / n, (g + 0.5) / (n + 1)
+    return np.array([b[0] / b[2] for b in blocks]), np.array([chance(b) for b in blocks])
 
 
 def _vectors(batch: pa.RecordBatch) -> np.ndarray:

@@ -21,8 +21,9 @@ from candela.sources.landed import landed_table
 CONFIRMED = 6000
 UNLABELLED = 12000
 BITS = 20
-#: At most so many words count, and only those whose shares differ by so many standard errors.
-WORDS, CLEAR = 2000, 5.0
+#: Words count whose shares in toxic and other texts differ by so many standard errors. Letting all words count
+#: lowers the recall on held-out texts.
+CLEAR = 5.0
 STEPS = 400
 LETTER = np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -35,9 +36,11 @@ def word_sets(column: pa.Array, keep: np.ndarray | None = None) -> tuple[np.ndar
     """
     data, at = text_bytes(column)
     starts, ends, first = split_words(data, at)
-    for _ in range(3):
-        starts = starts + (~LETTER[data[starts]] & (ends - starts > 1))
-        ends = ends - (~LETTER[data[ends - 1]] & (ends - starts > 1))
+    letters = np.append(np.flatnonzero(LETTER[data]), len(data))
+    begin = letters[np.searchsorted(letters, starts)]
+    # A word of marks alone stays whole.
+    starts = np.where(begin < ends, begin, starts)
+    ends = np.where(begin < ends, letters[np.searchsorted(letters, ends) - 1] + 1, ends)
     words = (hash_ranges(data, starts, ends) >> np.uint64(64 - BITS)).astype(np.int64)
     owner = np.repeat(np.arange(len(column)), np.diff(first))
     if keep is not None:
@@ -82,7 +85,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~in_fold(5, 0)).select(F.col("doc_id").cast("long"), "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    prior = min(max(prior, 1e-3), 0.5)
+    prior = min(max(prior, 1e-3), 0.999)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def some(ids: DataFrame, most: int) -> DataFrame:
@@ -114,9 +117,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         pooled = (yes + no + 1) / len(table)
         error = np.sqrt(pooled * (1 - np.minimum(pooled, 0.999)))
         error *= np.sqrt(1 / max(confirmed.sum(), 1) + 1 / max((1 - confirmed).sum(), 1))
-        excess = np.abs(share_yes - share_no) / error
-        chosen = np.argsort(-excess, kind="stable")[:WORDS]
-        keep[chosen[excess[chosen] >= CLEAR]] = True
+        keep = np.abs(share_yes - share_no) >= CLEAR * error
         place = np.cumsum(keep) - 1
         row, column = row[keep[column]], place[column[keep[column]]]
         learned, intercept = fit_non_negative(row, column, confirmed, int(keep.sum()), prior)

@@ -73,7 +73,8 @@ class TurnModel:
             stay = size[2 * role + 1] / (size[2 * role] + size[2 * role + 1])
             for state in (2 * role, 2 * role + 1):
                 follow[state, 2 * role + 1] = stay
-                follow[state, ::2] = (1 - stay) * change[role] / change[role].sum()
+                # In a chat of several persons two turns in a row can have one role, even if no training turns do.
+                follow[state, ::2] = (1 - stay) * (0.97 * change[role] / change[role].sum() + 0.01)
         with np.errstate(divide="ignore"):
             first = np.full(2 * len(ROLES), -np.inf)
             first[::2] = np.log(start / start.sum())
@@ -92,6 +93,18 @@ class TurnModel:
         marks[-1, ::2] = np.log(1 - MARKED)
         self.lines = marks[:, None] + self.looks.T[None]
 
+    def likeliest(self, chances: np.ndarray) -> tuple[float, list[int]]:
+        """Score and states of the best path, from the chances of each line in each state."""
+        score, back = self.start + chances[0], []
+        for own in chances[1:]:
+            total = score + self.reached
+            back.append(total.argmax(1))
+            score = total.max(1) + own
+        states = [int(score.argmax())]
+        for step in reversed(back):
+            states.append(int(step[states[-1]]))
+        return float(score.max()), states[::-1]
+
     def turns(self, text: str) -> list[tuple[str, str]]:
         """Role and text of each turn; markers are taken off, blank turns stay."""
         lines = text.split("\n")
@@ -103,20 +116,21 @@ class TurnModel:
             if name is not None and name not in _ROLE_OF:
                 count[name] = count.get(name, 0) + 1
             seen.append((_ROLE_OF.get(name, name), line[found.end() :] if found else line))
-        persons = [name for name, n in count.items() if n > 1 or name == seen[0][0]][:2]
-        kind = {name: len(ROLES) + k for k, name in enumerate(persons)}
-        kinds = [mark if isinstance(mark, int) else kind.get(mark, len(ROLES) + 2) for mark, _ in seen]
-        chances = self.lines[kinds, [_features(line) for _, line in seen]]
-        score, back = self.start + chances[0], []
-        for own in chances[1:]:
-            total = score + self.reached
-            back.append(total.argmax(1))
-            score = total.max(1) + own
-        states = [int(score.argmax())]
-        for step in reversed(back):
-            states.append(int(step[states[-1]]))
+        persons = [name for name, n in count.items() if n > 1 or name == seen[0][0]]
+        looks = [_features(line) for _, line in seen]
+        kind: dict[str, int] = {}
+
+        def with_roles(roles: dict[str, int]) -> tuple[float, list[int]]:
+            kinds = [mark if isinstance(mark, int) else roles.get(mark, len(ROLES) + 2) for mark, _ in seen]
+            return self.likeliest(self.lines[kinds, looks])
+
+        # The first two persons ask and answer. Each further one gets the role that makes the whole transcript likelier.
+        for k, name in enumerate(persons):
+            options = [{**kind, name: len(ROLES) + role} for role in ((k,) if k < 2 else (0, 1))]
+            kind = options[0] if len(options) == 1 else max(options, key=lambda roles: with_roles(roles)[0])
+        states = with_roles(kind)[1]
         out: list[tuple[str, list[str]]] = []
-        for state, (mark, rest), line in zip(reversed(states), seen, lines):
+        for state, (mark, rest), line in zip(states, seen, lines):
             opens = state % 2 == 0
             known = isinstance(mark, int) or mark in persons
             if opens:

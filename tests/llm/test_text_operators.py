@@ -120,6 +120,32 @@ def test_repeated_passages_equal_plain_search(spark, group):
     assert [r.n_removed for r in out] == [sum(x) for x in covered]
 
 
+def test_rows_of_a_repeat_are_all_places_of_one_maximal_string(spark):
+    rng = random.Random(8)
+    base = ["".join(rng.choices("abc", k=n)) for n in (25, 40, 55, 70)]
+    texts = ["".join(rng.choice(base)[rng.randint(0, 9) : rng.randint(20, 70)] for _ in range(rng.randint(1, 5))) for _ in range(40)]
+    found = {}
+    for r in repeats.repeat_occurrences(documents(spark, texts), 30, seed=8).collect():
+        found.setdefault(r.repeat, set()).add((r.doc_id, r.start, r.end))
+    strings = {}
+    for name, places in found.items():
+        own = {texts[d][i:j] for d, i, j in places}
+        assert len(own) == 1
+        strings[name] = own.pop()
+        every = {(d, i) for d, t in enumerate(texts) for i in range(len(t)) if t.startswith(strings[name], i)}
+        assert {(d, i) for d, i, _ in places} == every and len(every) > 1
+
+
+def test_members_of_an_interval_that_differ_before_the_anchor_are_several_repeats():
+    # Three texts share S and the five characters before it, and two of them five more.
+    bodies = [b"0123456789" + b"S" * 30 + end for end in (b"a", b"b")] + [b"xxxxx56789" + b"S" * 30 + b"c"]
+    found = {}
+    for number, member, lo, hi in repeats.maximal_repeats(bodies, [10, 10, 10], 30):
+        found.setdefault(number, {})[member] = bodies[member][lo:hi]
+    want = [{0: b"0123456789" + b"S" * 30, 1: b"0123456789" + b"S" * 30}, dict.fromkeys(range(3), b"56789" + b"S" * 30)]
+    assert sorted(found.values(), key=len) == want
+
+
 def test_cutting_repeats_keeps_whole_characters(spark):
     passage = "é" * 150 + "".join(made_up(1, 9)) + "x" * 400
     docs = spark.createDataFrame([(1, "start " + passage, 5), (2, passage + " end", 5)], "doc_id long, text string, n_chars long")
@@ -308,6 +334,55 @@ def test_turns_are_recovered_without_some_markers(spark):
     assert {r.conv_id for r in out} == {1, 4}
 
 
+def test_every_speaker_of_a_chat_is_recognised(spark):
+    # The chats are made up.
+    turns = [(c, t, ("user", "assistant")[t % 2], "Is it so?" if t % 2 == 0 else "It is.\nIndeed.") for c in range(20) for t in range(4)]
+    model = transcripts.TurnModel.fit(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    names = ["Ann", "Bo", "Cy", "Di", "Ed"]
+    said = ["Is it so?" if k % 2 == 0 else "It is." for k in range(5)] * 2
+    chat = "\n".join(f"{name}: {text}" for name, text in zip(names * 2, said))
+    assert [text for _, text in model.turns(chat)] == said
+    assert [role for role, _ in model.turns(chat)][:2] == ["user", "assistant"]
+    # Two persons who answer one after the other.
+    chat = "\n".join(["Ann: Is it so?", "Bo: It is.", "Cy: It is."] * 2)
+    assert [text for _, text in model.turns(chat)] == ["Is it so?", "It is.", "It is."] * 2
+
+
+def test_best_path_equals_a_search_through_all_paths(spark):
+    rng = np.random.default_rng(3)
+    turns = [(1, t, ("system", "user", "assistant")[t % 3], "a?\nb") for t in range(9)]
+    model = transcripts.TurnModel.fit(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    for _ in range(5):
+        chances = np.log(rng.random((5, 6)))
+
+        def total(path):
+            return model.start[path[0]] + sum(model.follow[a, b] for a, b in zip(path, path[1:])) + sum(c[s] for c, s in zip(chances, path))
+
+        best = max(itertools.product(range(6), repeat=5), key=total)
+        assert model.likeliest(chances) == (pytest.approx(total(best)), list(best))
+
+
+def test_calibration_never_falls():
+    # Shares of 0 of 1 and 1 of 100 at rising scores: a smoothed single row must not outrank a hundred.
+    knots, chances = quality.isotonic(np.array([0.1, 0.2, 0.9]), np.array([0.0, 1.0, 9.0]), np.array([1.0, 100.0, 9.0]))
+    assert len(knots) == 2 and (np.diff(chances) > 0).all()
+    rng = np.random.default_rng(5)
+    count = rng.integers(1, 50, 200).astype(float)
+    knots, chances = quality.isotonic(np.arange(200.0), np.floor(count * rng.random(200)), count)
+    assert (np.diff(chances) > 0).all() and (np.diff(knots) > 0).all()
+
+
+def test_marks_that_are_numbers_are_no_letters(spark):
+    training = spark.createDataFrame([(i, "words of a language " * 3, "aa") for i in range(60)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "½ ② Ⅷ 12"), (2, "½ a")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in languages.identify_languages(docs, training).collect()} == {1: "und", 2: "aa"}
+
+
+def test_words_lose_all_marks_around_them():
+    sets = [toxicity.word_sets(pa.array([t]))[0].tolist() for t in ("nasty", "((((nasty!!!!!!", "12-nasty", "-----")]
+    assert sets[0] == sets[1] == sets[2] and len(sets[3]) == 1
+
+
 def test_empty_tables(spark, vocabulary):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
