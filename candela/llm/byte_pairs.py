@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.automaton import Lexicon
 from candela.llm.repeats import _BYTE
-from candela.llm.tables import share_file
+from candela.llm.tables import Stage, share_file
 from candela.llm.words import hash_ranges, slices, spans, text_bytes
 from candela.sources.landed import landed_table
 
@@ -219,7 +219,11 @@ def encode_texts(merges: Merges, lexicon: Lexicon, column: pa.Array) -> tuple[np
 
 
 def frequent_words(docs: DataFrame, merges: Merges, most: int = FREQUENT) -> list[bytes]:
-    """The ``most`` frequent words over all texts of ``docs``, equal ones in byte order."""
+    """Up to ``most`` words that are the most frequent over all texts of ``docs``.
+
+    Counts are grouped into classes, eight for each doubling, and whole classes are taken while there is room. So no task sends
+    more words than are used.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 22):
@@ -230,8 +234,16 @@ def frequent_words(docs: DataFrame, merges: Merges, most: int = FREQUENT) -> lis
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # Long words are rare, and would make the list's size unbounded.
-    top = counts.where(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(most)
-    return [bytes(row.word) for row in top.collect()]
+    counts = counts.where((F.octet_length("word") <= 64) & (F.col("n") > 1))
+    counts = counts.select("word", F.floor(8 * F.log2("n")).cast("int").alias("often"))
+    counts = Stage(docs.sparkSession, "frequent-words").keep(counts, "counts")
+    room, least = most, 1 << 30
+    for often, n in sorted(counts.groupBy("often").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        least = often
+    return [bytes(row.word) for row in counts.where(F.col("often") >= least).select("word").collect()]
 
 
 def compile_lexicon(docs: DataFrame, merges: Merges, most: int = FREQUENT) -> str:
