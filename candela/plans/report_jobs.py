@@ -109,7 +109,7 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
     return report.universe_coverage(landed_table(spark, root, "ticker_lists"), bars(spark, root))
 
 
-def select_universe(spark: SparkSession, root: str, as_of: str, list_name: str = CORE_LIST) -> DataFrame:
+def select_universe(spark: SparkSession, root: str, list_name: str, as_of: str) -> DataFrame:
     """Bars of one list's tickers over the trailing 730 days before ``as_of``."""
     members = list_members(landed_table(spark, root, "ticker_lists"), list_name)
     window = trailing_window("Date", F.lit(as_of).cast("date"))

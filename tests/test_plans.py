@@ -89,5 +89,5 @@ def test_reports_leave_out_no_bars_unasked(spark, root, job):
     "job", [feed_jobs.bars_as_known_at, report_jobs.select_universe, indicator_jobs.metrics_since]
 )
 def test_jobs_bounded_by_one_day_need_it(spark, root, job):
-    with pytest.raises(TypeError, match="missing 1 required"):
+    with pytest.raises(TypeError, match="missing . required"):
         job(spark, root)
