@@ -12,7 +12,7 @@ daily bars give about 250 rows a year per ticker, so a partition stays small
 however many tickers the table holds, and the shuffle that feeds the windows
 is hash-partitioned by ticker across all executors.
 
-Definitions (as in the original pipeline, not the textbook ones):
+Definitions (simple means, not the smoothed ones of some textbooks):
 
 * ``MA_n``: mean Close of the current and up to n - 1 preceding rows.
 * ``Volatility``: sample standard deviation of the same closes (levels, not
@@ -56,12 +56,12 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def _defined(value: Column) -> Column:
+def defined(value: Column) -> Column:
     """The value, or NULL if it is NaN, as the difference of two infinite closes is."""
     return F.when(~F.isnan(value), value)
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or NULL or the result isn't finite."""
     return F.when(den != 0, finite(num / den))
 
@@ -73,7 +73,7 @@ def moving_average(df: DataFrame, n: int = 20, out: str = "moving_average") -> D
 def rolling_volatility(df: DataFrame, n: int = 5, out: str = "volatility") -> DataFrame:
     if n < 2:
         raise ValueError("a sample deviation needs a frame of at least two rows")
-    return df.withColumn(out, _defined(F.stddev_samp("Close").over(last_rows(n))))
+    return df.withColumn(out, defined(F.stddev_samp("Close").over(last_rows(n))))
 
 
 def with_changes(df: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def with_changes(df: DataFrame) -> DataFrame:
         df.withColumn("_prev_close", prev)
         .withColumns(
             {
-                "Change": _defined(F.col("Close") - F.col("_prev_close")),
-                "Daily_Return": _ratio(
+                "Change": defined(F.col("Close") - F.col("_prev_close")),
+                "Daily_Return": ratio(
                     F.col("Close") - F.col("_prev_close"), F.col("_prev_close")
                 ),
             }
@@ -110,7 +110,7 @@ def with_rsi(df: DataFrame, n: int = 14) -> DataFrame:
                 "Avg_Loss": F.avg("Loss").over(frame),
             }
         )
-        .withColumn("RS", _ratio(F.col("Avg_Gain"), F.col("Avg_Loss")))
+        .withColumn("RS", ratio(F.col("Avg_Gain"), F.col("Avg_Loss")))
         .withColumn("RSI", 100.0 - 100.0 / (1.0 + F.col("RS")))
     )
 
@@ -125,7 +125,7 @@ def with_sharpe(df: DataFrame, n: int = 20) -> DataFrame:
             "Mean_Return": F.avg("Daily_Return").over(frame),
             "Std_Dev_Return": F.stddev_samp("Daily_Return").over(frame),
         }
-    ).withColumn("Sharpe_Ratio", _ratio(F.col("Mean_Return"), F.col("Std_Dev_Return")))
+    ).withColumn("Sharpe_Ratio", ratio(F.col("Mean_Return"), F.col("Std_Dev_Return")))
 
 
 def fill_volume(df: DataFrame, column: str = "Volume") -> DataFrame:
@@ -138,7 +138,7 @@ def clean_indicators(df: DataFrame) -> DataFrame:
     """Add MA_5 and Volatility (5-row sample deviation of closes)."""
     frame = last_rows(5)
     return df.withColumns(
-        {"MA_5": F.avg("Close").over(frame), "Volatility": _defined(F.stddev_samp("Close").over(frame))}
+        {"MA_5": F.avg("Close").over(frame), "Volatility": defined(F.stddev_samp("Close").over(frame))}
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.operators import market, sources_compared, strategy
+from candela.operators import history, market, mixes, sources_compared, strategy
 from candela.operators.current import valid_rows
 from candela.operators.indicators import financial_metrics
 from candela.operators.reshape import wide_to_long
@@ -53,6 +53,16 @@ def risk_report(spark: SparkSession, root: str, lo: str, hi: str, benchmark: str
     return strategy.risk_report(bars(spark, root), lo, hi, benchmark)
 
 
+def best_mix(spark: SparkSession, root: str, lo: str, hi: str) -> DataFrame:
+    """Per ticker list, the weights that had the highest Sharpe ratio over a date range."""
+    return mixes.best_mix(bars(spark, root), landed_table(spark, root, "ticker_lists"), lo, hi)
+
+
+def signal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's indicators as they stood after each delivery."""
+    return history.signal_history(feed(spark, root))
+
+
 def backfill_bars(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Write the current bars, completed from landed CSV files, and read them back."""
     out_path = out_path or work_dir(spark, "backfilled")

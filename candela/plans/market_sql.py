@@ -1,6 +1,6 @@
 """DuckDB restatements for the jobs over the whole market."""
 
-from candela.plans.bars_sql import BARS_AND_METRICS, CURRENT_BARS_CTE, VALID_BAR_PREDICATE
+from candela.plans.bars_sql import BARS_AND_METRICS, CURRENT_BARS_CTE, VALID_BAR_PREDICATE, metrics_cte
 from candela.plans.common import REPORT_FROM, REPORT_TO, SLICE_TICKER
 from candela.plans.feed_sql import CSV_READ_SQL
 from candela.plans.ingest_sql import WIDE_TO_LONG_SQL
@@ -127,3 +127,15 @@ compared AS (
 )
 SELECT Ticker, Date, feed_close, csv_close, wide_close, feed_volume, csv_volume, wide_volume FROM compared
 WHERE {_differ("feed", "csv")} OR {_differ("feed", "wide")} OR {_differ("csv", "wide")}"""
+
+# Every delivery of a ticker is a history of its own, named by both, with all bars known by then.
+SIGNAL_HISTORY_SQL = f"""WITH valid AS (SELECT * FROM bar_feed WHERE {VALID_BAR_PREDICATE}),
+moments AS (SELECT DISTINCT Ticker AS own, fetched_at AS seen, Ticker || ' ' || epoch_us(fetched_at) AS name FROM valid),
+known AS (
+    SELECT Date, Open, High, Low, Close, Volume, name AS Ticker FROM moments JOIN valid ON Ticker = own AND fetched_at <= seen
+    QUALIFY row_number() OVER (PARTITION BY name, Date ORDER BY fetched_at DESC, Close DESC) = 1
+),
+{metrics_cte("known")}
+SELECT own AS Ticker, seen AS fetched_at, Date, Close, MA_5, MA_20, RSI, Sharpe_Ratio
+FROM metrics JOIN moments ON Ticker = name
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY Date DESC) = 1"""
