@@ -71,7 +71,7 @@ def best_mix(bars: DataFrame, lists: DataFrame, lo: str, hi: str) -> DataFrame:
             F.max(F.when(F.col("bar.day") <= first, F.col("bar"))).alias("start"),
             F.sort_array(F.collect_list(F.when(F.col("bar.day") > first, F.col("bar")))).alias("later"),
         )
-        .where(F.col("start").isNotNull() & (F.element_at("later.day", -1) == last))
+        .where(F.col("start").isNotNull() & (F.try_element_at("later.day", F.lit(-1)) == last))
         .select("Ticker", F.concat(F.array("start"), "later").alias("bars"))
         .where(F.forall("bars", lambda b: (b["Close"] > 0) & (b["Close"] < float("inf"))))
     )

@@ -66,8 +66,8 @@ def test_only_members_that_can_be_held_throughout_take_part(spark):
     rows += closes(spark, "GONE", up[:5]) + closes(spark, "NEW", up[2:], D(2024, 1, 3)) + closes(spark, "DOWN", up[::-1])
     # A member without bars for some days keeps its close.
     rows += [r for r in closes(spark, "REST", up, D(2023, 12, 31)) if r[0].day not in (1, 3)]
-    rows += closes(spark, "REST", [16], D(2024, 1, 8))
-    lists = {"all": ["UP", "UP", "WAVE", "ZERO", "GONE", "NEW", "REST", "NONE"], "falling": ["DOWN"], "empty": ["GONE"]}
+    rows += closes(spark, "REST", [16], D(2024, 1, 8)) + closes(spark, "ONCE", [5])
+    lists = {"all": ["UP", "UP", "WAVE", "ZERO", "GONE", "NEW", "REST", "ONCE", "NONE"], "falling": ["DOWN"], "empty": ["GONE"]}
     lists = spark.createDataFrame([(k, t) for k, own in lists.items() for t in own], "list_name string, Ticker string")
     got = best_mix(bars_df(spark, rows), lists, "2024-01-01", "2024-01-31").collect()
     assert sorted((r.list_name, r.Ticker) for r in got) == [("all", "REST"), ("all", "UP"), ("all", "WAVE")]
