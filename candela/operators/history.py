@@ -2,85 +2,101 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.operators.current import valid_rows
-from candela.operators.indicators import CONTEXT_ROWS, defined, ratio
+from candela.operators.indicators import CONTEXT_ROWS
 
 # The latest bar's indicators need this many of a ticker's latest bars.
 REACH = CONTEXT_ROWS + 1
+SIGNALS = "Ticker string, fetched_at timestamp, Date date, Close double, MA_5 double, MA_20 double, RSI double, Sharpe_Ratio double"
+
+
+def latest_signals(closes: np.ndarray) -> list[np.ndarray]:
+    """MA_5, MA_20, RSI and Sharpe_Ratio of the last bar in each row of ``REACH`` closes, as the metrics table defines them.
+
+    NaN stands for a bar before the ticker's first one, and for an indicator without a value.
+    """
 
+    def finite(values: np.ndarray) -> np.ndarray:
+        return np.where(np.isfinite(values), values, np.nan)
 
-def _known_bars(feed: DataFrame) -> DataFrame:
-    """Per ticker and delivery (``seen``, numbered from 1), the bars known by then that its indicators need.
+    bars = (~np.isnan(closes)).sum(axis=1)
+    with np.errstate(all="ignore"):
+        averages = [np.nansum(closes[:, -n:], axis=1) / np.minimum(bars, n) for n in (5, 20)]
+        change = np.diff(closes)
+        gain, loss = (np.where(part > 0, part, 0.0)[:, -14:].sum(axis=1) / np.minimum(bars, 14) for part in (change, -change))
+        returns = finite(change / closes[:, :-1])
+        # Updated value by value, the squares of equal returns add up to exactly 0.
+        count, mean, squares = np.zeros((3, len(closes)))
+        for value in returns.T:
+            known = ~np.isnan(value)
+            count += known
+            delta = np.where(known, value - mean, 0.0)
+            step = np.where(known, delta / count, 0.0)
+            mean += step
+            squares += delta * (delta - step)
+        sharpe = finite(np.nansum(returns, axis=1) / count / np.sqrt(squares / (count - 1)))
+        return [*averages, 100 - 100 / (1 + finite(gain / loss)), sharpe]
 
-    A version of a bar counts from its delivery until the next one of the same bar, or until ``REACH`` later dates are known:
-    then it can't come back. Thus each delivery gets about ``REACH`` rows, however long the history is. Among the next
-    2 * REACH - 1 dates, up to ``REACH`` - 1 may arrive late without making a bar stay longer than needed.
+
+def _signals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per ticker and delivery, from versions sorted by ticker, delivery, date and close.
+
+    Only a ticker's ``REACH`` latest known bars are held: an older one can't come back among them.
     """
-    own = Window.partitionBy("Ticker")
-    versions = valid_rows(feed).groupBy("Ticker", "Date", "fetched_at").agg(F.max("Close").alias("Close"))
-    rows = versions.withColumns(
-        {"seen": F.dense_rank().over(own.orderBy("fetched_at")), "day": F.dense_rank().over(own.orderBy("Date")).cast("long")}
-    )
-    bar = Window.partitionBy("Ticker", "Date").orderBy("seen")
-    rows = rows.withColumns(
-        {
-            "until": F.lead("seen").over(bar),
-            "first": F.when(F.row_number().over(bar) == 1, F.col("seen")),
-            "last": F.max("seen").over(own),
-        }
-    )
-    later = F.collect_list("first").over(own.orderBy("day").rangeBetween(1, 2 * REACH - 1))
-    rows = rows.withColumn("passed", F.get(F.array_sort(later), F.lit(REACH - 1)))
-    end = F.least("until", "passed", F.col("last") + 1) - 1
-    return rows.select(
-        "Ticker",
-        "Date",
-        "Close",
-        "fetched_at",
-        F.col("seen").alias("since"),
-        # A delivery of old bars alone has an output row too, so each version counts at its own delivery.
-        F.explode(F.sequence("seen", F.greatest("seen", end))).alias("seen"),
-    )
+    now, days, closes, shown, known, kinds = None, [], [], [], [], []
+
+    def show() -> None:
+        shown.append((*now, days[-1]))
+        known.append([np.nan] * (REACH - len(closes)) + closes)
+
+    def figures() -> pa.RecordBatch:
+        latest = np.array(known)
+        stored = (kinds[0], pa.int64(), pa.int32())
+        keys = [pa.array(values, kind).cast(to) for values, kind, to in zip(zip(*shown), stored, kinds)]
+        values = [pa.array(column, from_pandas=True) for column in (latest[:, -1], *latest_signals(latest))]
+        shown.clear()
+        known.clear()
+        return pa.RecordBatch.from_arrays([*keys, *values], [column.split()[0] for column in SIGNALS.split(", ")])
+
+    for batch in batches:
+        kinds = [column.type for column in batch.columns[:3]]
+        moments, dates = batch.column(1).cast(pa.int64()), batch.column(2).cast(pa.int32())
+        columns = (batch.column(0), moments, dates, batch.column(3))
+        for ticker, moment, day, close in zip(*(column.to_pylist() for column in columns)):
+            if now != (ticker, moment):
+                if now:
+                    show()
+                    if now[0] != ticker:
+                        days, closes = [], []
+                now = ticker, moment
+            k = bisect_left(days, day)
+            if k < len(days) and days[k] == day:
+                closes[k] = close
+            elif k or len(days) < REACH:
+                days.insert(k, day)
+                closes.insert(k, close)
+                if len(days) > REACH:
+                    del days[0], closes[0]
+        if shown:
+            yield figures()
+    if now:
+        show()
+        yield figures()
 
 
 def signal_history(feed: DataFrame) -> DataFrame:
     """Each ticker's latest bar and its indicators after each delivery, from rows landed by then alone.
 
     One row per ticker and distinct ``fetched_at`` of its valid rows. Later bars and revisions never change a row. The last row of
-    a ticker equals its latest one of the metrics table.
+    a ticker equals its latest one of the metrics table. The versions are dealt out and sorted once, and read in order of landing.
     """
-    newest = Window.partitionBy("Ticker", "seen").orderBy(F.col("Date").desc())
-    before = F.lead("Close").over(newest)
-    rows = _known_bars(feed).withColumns({"age": F.row_number().over(newest), "before": before})
-    change = F.col("Close") - F.col("before")
-    rows = rows.withColumns({"change": defined(change), "return": ratio(change, F.col("before"))})
-
-    def last(n: int, value):
-        return F.when(F.col("age") <= n, value)
-
-    gain = F.when(F.col("change") > 0, F.col("change")).otherwise(0.0)
-    loss = F.when(F.col("change") < 0, -F.col("change")).otherwise(0.0)
-    figures = rows.groupBy("Ticker", "seen").agg(
-        F.max(F.when(F.col("since") == F.col("seen"), F.col("fetched_at"))).alias("fetched_at"),
-        F.max("Date").alias("Date"),
-        F.max(last(1, F.col("Close"))).alias("Close"),
-        F.avg(last(5, F.col("Close"))).alias("MA_5"),
-        F.avg(last(20, F.col("Close"))).alias("MA_20"),
-        F.avg(last(14, gain)).alias("gain"),
-        F.avg(last(14, loss)).alias("loss"),
-        F.avg(last(20, F.col("return"))).alias("mean"),
-        F.stddev_samp(last(20, F.col("return"))).alias("deviation"),
-    )
-    return figures.select(
-        "Ticker",
-        "fetched_at",
-        "Date",
-        "Close",
-        "MA_5",
-        "MA_20",
-        (100.0 - 100.0 / (1.0 + ratio(F.col("gain"), F.col("loss")))).alias("RSI"),
-        ratio(F.col("mean"), F.col("deviation")).alias("Sharpe_Ratio"),
-    )
+    versions = valid_rows(feed).select("Ticker", "fetched_at", "Date", "Close")
+    return versions.repartition("Ticker").sortWithinPartitions(*versions.columns).mapInArrow(_signals, SIGNALS)

@@ -43,6 +43,20 @@ def test_history_equals_the_metrics_of_what_was_known(spark):
             assert a == pytest.approx(b) if b is not None else a is None
 
 
+def test_history_deals_out_each_version_once(spark):
+    plan = signal_history(feed_df(spark, [_row(D(2024, 1, 1), 7, "ONE", 5)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Repartition") == 1
+    assert not any(step in plan for step in ("Generate", "Window", "Aggregate"))
+
+
+def test_equal_returns_and_zero_closes_have_no_sharpe_ratio(spark):
+    closes = {"DOUBLE": [2.0**k for k in range(25)], "ZERO": [0.0] * 25, "REST": [0.1] * 25}
+    rows = [_row(D(2024, 1, 1) + dt.timedelta(days=k), c, t, k) for t, own in closes.items() for k, c in enumerate(own)]
+    got = signal_history(feed_df(spark, rows)).collect()
+    assert len(got) == 75
+    assert all(r.Sharpe_Ratio is None and r.RSI is None for r in got)
+
+
 def test_best_weights_beat_every_mix_on_a_grid():
     rng = np.random.default_rng(5)
     steps = [(i / 40, j / 40, (40 - i - j) / 40) for i in range(41) for j in range(41 - i)]
