@@ -27,22 +27,25 @@ def latest_signals(closes: np.ndarray) -> list[np.ndarray]:
     def finite(values: np.ndarray) -> np.ndarray:
         return np.where(np.isfinite(values), values, np.nan)
 
+    def total(values: np.ndarray) -> np.ndarray:
+        return sum(np.where(np.isnan(value), 0.0, value) for value in values.T[::-1])
+
     bars = (~np.isnan(closes)).sum(axis=1)
     with np.errstate(all="ignore"):
-        averages = [np.nansum(closes[:, -n:], axis=1) / np.minimum(bars, n) for n in (5, 20)]
+        averages = [total(closes[:, -n:]) / np.minimum(bars, n) for n in (5, 20)]
         change = np.diff(closes)
-        gain, loss = (np.where(part > 0, part, 0.0)[:, -14:].sum(axis=1) / np.minimum(bars, 14) for part in (change, -change))
+        gain, loss = (total(np.where(part > 0, part, 0.0)[:, -14:]) / np.minimum(bars, 14) for part in (change, -change))
         returns = finite(change / closes[:, :-1])
         # Updated value by value, the squares of equal returns add up to exactly 0.
         count, mean, squares = np.zeros((3, len(closes)))
-        for value in returns.T:
+        for value in returns.T[::-1]:
             known = ~np.isnan(value)
             count += known
             delta = np.where(known, value - mean, 0.0)
             step = np.where(known, delta / count, 0.0)
             mean += step
             squares += delta * (delta - step)
-        sharpe = finite(np.nansum(returns, axis=1) / count / np.sqrt(squares / (count - 1)))
+        sharpe = finite(total(returns) / count / np.sqrt(squares / (count - 1)))
         return [*averages, 100 - 100 / (1 + finite(gain / loss)), sharpe]
 
 
