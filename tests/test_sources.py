@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from builders import bars_df
+from builders import bars_df, feed_df
 from candela.sources.csv_text import parse_csv_lines, read_csv_folder
 from candela.sources.parquet_folder import read_parquet_folder
 from candela.sources.sinks import write_csv, write_parquet, write_partitioned
@@ -93,6 +93,20 @@ def test_partitioned_layout_keeps_digit_tickers_as_text(spark):
     assert sorted(r.Ticker for r in back.collect()) == ["0700", "AAA", "AAA"]
 
 
+def test_one_task_writes_all_months_of_a_ticker(spark):
+    from candela.plans.indicator_jobs import partition_bars
+
+    rows = [(dt.date(2024, m, 3), 1.0, 1.0, 1.0, 1.0, 1, t, m, dt.datetime(2024, 12, 30)) for m in range(1, 13) for t in ("AAA", "BBB")]
+    root = tempfile.mkdtemp(prefix="months-")
+    feed_df(spark, rows).write.parquet(f"{root}/bar_feed.parquet")
+    assert partition_bars(spark, root, f"{root}/out").count() == 24
+    for ticker in ("AAA", "BBB"):
+        months = [files for _, _, files in os.walk(f"{root}/out/Ticker={ticker}") if files]
+        written = [name for files in months for name in files if name.startswith("part-")]
+        assert len(months) == len(written) == 12
+        assert len({name.split("-")[1] for name in written}) == 1
+
+
 def test_parquet_folder_reads_every_file_once(spark):
     root = tempfile.mkdtemp(prefix="tree-")
     df = bars_df(spark, ROWS)
