@@ -1,23 +1,20 @@
-"""Groups of near-copies: a chosen-path set similarity join over word shingles.
+"""Groups of near-copies: a set similarity join over word shingles.
 
 Each text is the set of its five-word shingles. Two texts are linked when their sets share at
-least three quarters of their union. Candidate pairs meet in trees: the root of each independent
-tree deals the texts out by one or two of their minwise tokens, and a node that is still large deals
-its texts out again by further tokens. A pair at the threshold follows about one common branch
-per level, a closer pair more, so that each tree is one more chance to meet. Within a small node all pairs are
-compared by their tokens, and texts that these join into a cluster are then compared exhaustively on their full sets.
+least three quarters of their union. Candidate pairs meet in lists: the texts with the same minwise token at one of
+``PLACES`` places. All texts of a list are compared by their tokens, and those that these join into a cluster
+are then compared exhaustively on their full sets.
 
 Copies of equal sets are one text from the start, so a copied text of any count costs one row.
-Texts that stay together at the deepest level are edits of one text or fill in one form. They are dealt into
-blocks, each with the most central texts of all, and once more by those of their tokens that few others
-share. That takes a fixed number of small rows for each text, however large its family is. A link is missed if its two texts meet in no tree,
-or if both are apart from the central texts and have no rarer token in common.
+Long lists mostly hold edits of one text. These are first dealt into blocks, each with the most central texts of the
+list, which links most of them at a fixed number of rows for each text. A list whose texts are all linked is then
+finished. In the others every text meets each one that it is not linked with, block by block. That work grows with the number
+of such pairs, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +28,10 @@ from candela.sources.landed import landed_table
 TOKENS = 64
 # Of two linked texts' tokens, 48 are equal on average, and fewer than 27 in about one pair of a hundred million.
 ALIKE = 27
-TREES = 10
+# Linked texts have different tokens at all of these places in about one pair of 270 million.
+PLACES = 14
+FIRST_PLACES = 3
 NODE = 400
-DEPTH = 3
 CENTRES = 8
 SIMILAR = 0.75
 
@@ -69,84 +67,63 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _branch(rows: DataFrame, most: int = 1) -> DataFrame:
-    """Deal each node's texts (``tokens``) to its children: by ``most`` tokens, in a third of the nodes by one more."""
+def _lists(texts: DataFrame, places: int) -> DataFrame:
+    """Texts (``tokens``) by the token at each of their first ``places``."""
+    tokens = F.posexplode(F.slice("tokens", 1, places)).alias("place", "token")
+    return texts.select("doc_id", "linked", tokens).select(F.xxhash64("place", "token").alias("path"), "doc_id", "linked")
 
-    def pick(salt: int):
-        return F.pmod(F.xxhash64("path", F.lit(salt)), F.lit(TOKENS)).cast("int")
 
-    one = F.array(*map(pick, range(1, most + 1)))
-    more = F.when(F.pmod(F.xxhash64("path", F.lit(0)), F.lit(3)) == 0, F.array_append(one, pick(most + 1)))
-    return rows.withColumn("pick", F.explode(F.array_distinct(F.coalesce(more, one)))).select(
-        F.xxhash64("path", "pick", F.expr("tokens[pick]")).alias("path"), "doc_id", "family"
+def _unfinished(rows: DataFrame) -> DataFrame:
+    """Lists (``path``) with texts that are not ``linked`` yet, and their numbers of texts; lists of the same texts count once."""
+    lists = rows.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"),
+        F.min("linked").alias("least"),
+        F.max("linked").alias("most"),
     )
+    lists = lists.where("least < most").groupBy("n", "members", "least")
+    return lists.agg(F.min("path").alias("path")).select("path", "n", "least")
 
 
-def _grow(rows: DataFrame, single: DataFrame, stage: Stage, name: str, depth: int, most: int) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Branch nodes (``path``, ``doc_id``) until they are small; returns the small ones, and those that are large at each level.
+def _around_centres(rows: DataFrame) -> DataFrame:
+    """Deal the texts of long lists into blocks, with up to ``CENTRES`` central texts of the list in each.
 
-    Nodes with the same texts count once. A large node goes on only if it has at most half the texts of the ``family`` that it
-    comes from: otherwise its token tells hardly any of them apart.
-    """
-    small, larger = [], []
-    for level in range(1, depth + 1):
-        sizes = rows.groupBy("path").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"),
-            F.max("family").alias("family"),
-        )
-        sizes = sizes.where("n > 1").groupBy("n", "members").agg(F.min("path").alias("path"), F.max("family").alias("family"))
-        sizes = stage.keep(sizes, f"{name}-sizes-{level}")
-        few = sizes.where(F.col("n") <= NODE).select("path")
-        small.append(stage.keep(rows.join(few, "path").select(F.col("path").alias("node"), "doc_id"), f"{name}-{level}"))
-        large = sizes.where((F.col("n") > NODE) & (2 * F.col("n") <= F.col("family"))).select("path", "n")
-        if large.isEmpty():
-            break
-        larger.append(stage.keep(rows.join(large, "path"), f"{name}-large-{level}"))
-        if level < depth:
-            rows = _branch(larger[-1].join(single, "doc_id"), most)
-    return small, larger
-
-
-def _blocks(own: DataFrame, every: DataFrame, middle: DataFrame) -> DataFrame:
-    """Deal texts (``own``) of large nodes into blocks, with up to ``CENTRES`` central texts of the node in each.
-
-    Central are those of ``every`` text of a node that share most minwise tokens with its medians, ``middle``.
+    Central are those that share most minwise tokens with the list's medians: a token that more than half of the texts have is
+    the median at its place.
     """
     count = F.ceil(2 * F.col("n") / NODE)
+    medians = F.array(*(F.percentile_approx(F.col("tokens")[k], 0.5, 100) for k in range(TOKENS)))
     shared = F.size(F.filter(F.zip_with("tokens", "middle", lambda a, b: a == b), lambda same: same))
     central = (
-        every.join(middle, "path")
+        rows.join(rows.groupBy("path").agg(medians.alias("middle")), "path")
         .groupBy("path", F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES)))
         .agg(F.max(F.struct(shared.alias("shared"), "doc_id", "n")).alias("best"))
         .select("path", "best.*")
         .select("path", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("block"), "doc_id")
     )
-    own = own.select("path", F.pmod(F.xxhash64("path", "doc_id"), count).alias("block"), "doc_id")
+    own = rows.select("path", F.pmod(F.xxhash64("path", "doc_id"), count).alias("block"), "doc_id")
     return own.unionByName(central).select(F.xxhash64("path", "block").alias("node"), "doc_id").distinct()
 
 
-def _families(first: DataFrame, last: DataFrame, single: DataFrame, stage: Stage) -> list[DataFrame]:
-    """Small nodes for the texts of nodes that stayed large up to the ``last`` level.
+def _every_pair(rows: DataFrame) -> DataFrame:
+    """Nodes of two blocks each, in which every two texts of a long list meet that are not linked yet.
 
-    Each text counts in the largest of its ``first`` nodes, where it meets the most central texts. Two linked texts that are both
-    apart from these have something in common that most of the family lacks, and so also a token: the texts are
-    dealt out anew by each of their tokens that at most half of them have.
+    Lists with the same ``least`` text mostly hold the same texts, and are compared as one. The texts of the largest
+    linked group don't meet each other again, only the rest.
     """
-    rows = stage.keep(first.join(last.select("doc_id").distinct(), "doc_id").select("path", "n", "doc_id"), "large")
-    home = rows.groupBy("doc_id").agg(F.max(F.struct("n", "path")).alias("home")).select("doc_id", "home.*")
-    own = stage.keep(home.join(single, "doc_id"), "families")
-    every = rows.join(own.select("path").distinct(), "path").join(single, "doc_id")
-    # A token that more than half of the texts have is the median at its place.
-    medians = F.array(*(F.percentile_approx(F.col("tokens")[k], 0.5, 100) for k in range(TOKENS)))
-    middle = stage.keep(every.groupBy("path").agg(medians.alias("middle")), "middle")
-    tokens = own.join(middle, "path").select(
-        "doc_id", F.col("n").alias("family"), F.posexplode(F.arrays_zip("tokens", "middle")).alias("place", "both")
+    rows = rows.select(F.col("least").alias("path"), "doc_id", "linked").distinct()
+    groups = rows.groupBy("path", "linked").agg(F.count(F.lit(1)).alias("held"))
+    groups = groups.groupBy("path").agg(F.max(F.struct("held", "linked")).alias("main"), F.sum("held").alias("n"))
+    size = 5 * NODE // 2
+    rest, main = F.ceil((F.col("n") - F.col("main.held")) / size), F.ceil(F.col("main.held") / size)
+    apart, text = F.col("linked") != F.col("main.linked"), F.xxhash64("doc_id")
+    rows = rows.join(groups, "path").select(
+        "path",
+        "doc_id",
+        F.when(apart, F.pmod(text, rest)).otherwise(rest + F.pmod(text, main)).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.when(apart, rest + main).otherwise(rest) - 1)).alias("other"),
     )
-    # Half of a family beyond two nodes' size is large itself, and no node to go on with.
-    tokens = tokens.where((F.col("family") <= 2 * NODE) | (F.col("both.tokens") != F.col("both.middle")))
-    tokens = tokens.withColumn("token", F.col("both.tokens")).select(F.xxhash64("place", "token").alias("path"), "doc_id", "family")
-    return [stage.keep(_blocks(own, every, middle), "blocks"), *_grow(tokens, single, stage, "tokens", DEPTH, 3)[0]]
+    return rows.select(F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id")
 
 
 def reached(linked: np.ndarray) -> np.ndarray:
@@ -162,18 +139,22 @@ def reached(linked: np.ndarray) -> np.ndarray:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clusters of each node's texts that are joined by pairs with ``ALIKE`` equal tokens, named by their members."""
+    """Clusters of each node's texts that are joined by pairs with ``ALIKE`` equal tokens, named by their members.
+
+    Clusters of texts that are all linked already are left out.
+    """
     for node in key_groups(batches, "node"):
-        ids = node.column("doc_id").to_numpy()
+        ids, linked = node.column("doc_id").to_numpy(), node.column("linked").to_numpy()
         tokens = node.column("tokens").combine_chunks().flatten().to_numpy().reshape(len(ids), TOKENS)
         equal = np.zeros((len(ids), len(ids)), np.uint8)
         for k in range(TOKENS):
             equal += tokens[:, k, None] == tokens[None, :, k]
         root = reached(equal >= ALIKE)
-        size = np.bincount(root, minlength=len(ids))
+        unfinished = np.zeros(len(ids), bool)
+        unfinished[root[linked != linked[root]]] = True
         name = np.zeros(len(ids), np.uint64)
         np.add.at(name, root, mix(ids.astype(np.uint64)))
-        kept = np.flatnonzero(size[root] > 1)
+        kept = np.flatnonzero(unfinished[root])
         if len(kept):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name[root[kept]].view(np.int64)), pa.array(ids[kept])], ["node", "doc_id"]
@@ -227,6 +208,17 @@ def _by_node(rows: DataFrame) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node")
 
 
+def _compared(nodes: DataFrame, single: DataFrame, texts: DataFrame, stage: Stage, name: str) -> DataFrame:
+    """Links between the texts that meet in ``nodes``."""
+    # Tokens tell cheaply which texts may be near-copies. The same cluster mostly comes from many nodes, and counts once.
+    members = _by_node(nodes.join(single, "doc_id").select("node", "doc_id", "linked", "tokens"))
+    clusters = stage.keep(members.mapInArrow(_alike, "node long, doc_id long").distinct(), f"{name}-clusters")
+    # Spark sends few ids to all texts instead of shuffling these.
+    wanted = clusters.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+    held = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select(F.explode("nodes").alias("node"), "doc_id", "text")
+    return stage.keep(_by_node(held).mapInArrow(_links, "a long, b long"), f"{name}-links")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id`` bigint, ``text``) by links of near-copies.
 
@@ -251,21 +243,26 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "first",
     )
     single = sketches.join(first, ["set_a", "set_b"]).where("doc_id = first_id")
-    single = stage.keep(single.select("doc_id", "tokens").dropDuplicates(["doc_id"]), "single")
-
-    roots = F.explode(F.sequence(F.lit(1), F.lit(TREES)).cast("array<long>"))
-    trees = _branch(single.withColumns({"path": roots, "family": F.lit(1 << 62)}))
-    nodes, large = _grow(trees, single, stage, "trees", DEPTH, 1)
-    if len(large) == DEPTH:
-        nodes += _families(large[0], large[-1], single, stage)
-    # Tokens tell cheaply which texts may be near-copies. The same cluster mostly comes from many trees, and counts once.
-    members = _by_node(reduce(DataFrame.unionByName, nodes).join(single, "doc_id").select("node", "doc_id", "tokens"))
-    clusters = stage.keep(members.mapInArrow(_alike, "node long, doc_id long").distinct(), "clusters")
-    stage.drop(*(name for name in stage.paths if name not in ("sketches", "first", "clusters")))
-    # The ids grow with the corpus, so they are never broadcast.
-    wanted = clusters.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).hint("merge")
-    held = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select(F.explode("nodes").alias("node"), "doc_id", "text")
-    groups = components(_by_node(held).mapInArrow(_links, "a long, b long"), stage)
+    single = single.select("doc_id", "tokens", F.col("doc_id").alias("linked")).dropDuplicates(["doc_id"])
+    single = stage.keep(single, "single")
+
+    links = None
+    rows = _lists(single, FIRST_PLACES)
+    long = stage.keep(_unfinished(rows).where(F.col("n") > NODE), "long")
+    if not long.isEmpty():
+        rows = stage.keep(rows.drop("linked").join(long, "path").join(single, "doc_id"), "long-rows")
+        links = _compared(_around_centres(rows), single, texts, stage, "first")
+        groups = components(links, Stage(docs.sparkSession, "near-copy-groups"))
+        single = single.drop("linked").join(groups, F.col("doc_id") == F.col("id"), "left")
+        single = stage.keep(single.select("doc_id", "tokens", F.coalesce("component_id", "doc_id").alias("linked")), "linked")
+
+    rows = _lists(single, PLACES)
+    rows = stage.keep(rows.join(_unfinished(rows), "path"), "rows")
+    nodes = rows.where(F.col("n") <= NODE).select(F.col("path").alias("node"), "doc_id")
+    nodes = nodes.unionByName(_every_pair(rows.where(F.col("n") > NODE)))
+    more = _compared(nodes, single, texts, stage, "further")
+    groups = components(more if links is None else links.unionByName(more), stage)
+    stage.drop(*(name for name in stage.paths if name not in ("sketches", "first") and not name.startswith("pairs")))
     return (
         sketches.select("doc_id", "n_shingles", "set_a", "set_b")
         .join(first, ["set_a", "set_b"], "left")

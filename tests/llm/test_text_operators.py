@@ -99,6 +99,20 @@ def test_near_copies_within_a_large_set_of_similar_texts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 for i in range(400)}
 
 
+def test_many_near_copies_beside_a_larger_similar_group(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE", 40)
+    one = [f"word{k}" for k in range(150)]
+    other, texts = one[:115] + [f"else{k}" for k in range(35)], []
+    for i in range(260):
+        words = (one if i < 200 else other).copy()
+        words[-1] = f"edit{i}"
+        texts.append(" ".join(words))
+    sets = [plain_shingles(t) for t in (texts[0], texts[200], texts[201])]
+    assert len(sets[1] & sets[2]) / len(sets[1] | sets[2]) >= 0.75 > len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    out = near_copies.near_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: 0 if i < 200 else 200 for i in range(260)}
+
+
 @pytest.mark.parametrize("group", [4000, 3])
 def test_repeated_passages_equal_plain_search(spark, group):
     rng = random.Random(4)
